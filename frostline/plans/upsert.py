@@ -1,0 +1,39 @@
+"""Upsert (replace rows by key) into a versioned table, for incremental and streaming jobs."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from frostline.plans.versioned import VersionedTable
+
+
+def replace_by_key(old: DataFrame | None, delete_keys: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` without the rows whose key is in ``delete_keys``, plus ``rows``.
+
+    Keys compare null-safe, so a NULL commodity or container is one key like any other.
+    """
+    if old is None:
+        return rows
+    o, k = old.alias("o"), delete_keys.select(*keys).distinct().alias("k")
+    cond = reduce(lambda a, b: a & b, [F.col(f"o.{c}").eqNullSafe(F.col(f"k.{c}")) for c in keys])
+    kept = o.join(k, cond, "left_anti").select(*[F.col(f"o.{c}").alias(c) for c in old.columns])
+    return kept.unionByName(rows.select(*old.columns))
+
+
+def upsert_batch(
+    spark: SparkSession,
+    store_root: str,
+    batch_id: str,
+    rows: DataFrame,
+    keys: list[str],
+    delete_keys: DataFrame | None = None,
+) -> bool:
+    """Replace the rows of ``keys`` present in the batch; a batch already applied is skipped."""
+    table = VersionedTable(spark, store_root)
+    if batch_id in table.applied():
+        return False
+    new = replace_by_key(table.read(), rows if delete_keys is None else delete_keys, rows, keys)
+    return table.commit(batch_id, new)

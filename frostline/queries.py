@@ -324,3 +324,93 @@ def unified_readings(spark: SparkSession, d: str) -> DataFrame:
             "csv": csv_lines.accepted_csv_readings(_csv_parsed(spark, d), with_position=False),
         }
     )
+
+
+# Scheduled jobs ----------------------------------------------------------------------------
+
+
+def mart_build(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.plans import jobs
+
+    return jobs.mart_build(
+        spark, _raw(spark, d), read_table(spark, d, "commodity_prices"), work_path(spark, "marts")
+    )
+
+
+def _refresh_spoilage(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
+    from frostline.plans import jobs
+
+    spoilage_path = work_path(spark, "time_to_spoilage")
+    table = jobs.spoilage_refresh(
+        spark,
+        _raw(spark, d),
+        read_table(spark, d, "spoilage_reference"),
+        work_path(spark, "container_state"),
+        spoilage_path,
+    )
+    return table, spoilage_path
+
+
+def spoilage_refresh(spark: SparkSession, d: str) -> DataFrame:
+    return _refresh_spoilage(spark, d)[0]
+
+
+def arbitrage_refresh(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.plans import jobs
+
+    _, spoilage_path = _refresh_spoilage(spark, d)
+    return jobs.arbitrage_refresh(
+        spark,
+        spoilage_path,
+        read_table(spark, d, "container_metadata"),
+        read_table(spark, d, "market_price_data"),
+        work_path(spark, "spoilage_arbitrage"),
+    )
+
+
+def incremental_mart_refresh(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.plans import incremental
+
+    root = work_path(spark, "container_history_store")
+    for batch_id, batch in incremental.weekly_batches(_raw(spark, d)):
+        incremental.merge_history_batch(spark, root, batch_id, batch)
+    return incremental.read_history_mart(spark, root)
+
+
+def container_state_upsert(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.plans import incremental
+
+    root = work_path(spark, "container_state_store")
+    # Newest week first: later batches then carry older readings, as late landings do.
+    for batch_id, batch in reversed(incremental.weekly_batches(_raw(spark, d))):
+        incremental.merge_state_batch(spark, root, batch_id, batch)
+    return incremental.read_state_table(spark, root)
+
+
+def spoilage_as_of_daily(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.operators.replay import spoilage_as_of_daily as replay
+
+    return replay(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
+
+
+# Models ------------------------------------------------------------------------------------
+
+
+def lane_clustering(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.operators.learning import lane_clustering as cluster
+
+    return cluster(state.container_state(_raw(spark, d)))
+
+
+def anomaly_flag_model(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.operators.learning import anomaly_flag_model as model
+
+    return model(
+        _raw(spark, d), read_table(spark, d, "spoilage_reference"), work_path(spark, "anomaly_model")
+    )
+
+
+def temperature_forecast(spark: SparkSession, d: str) -> DataFrame:
+    from frostline.operators.learning import temperature_forecast as forecast
+
+    return forecast(_raw(spark, d))
