@@ -290,3 +290,121 @@ def arbitrage_by_commodity(recs: DataFrame) -> DataFrame:
         F.sum("estimated_profit").alias("total_estimated_profit"),
         F.count(F.lit(1)).alias("recommendations"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
+# DataFrame jobs above with these statements.
+
+
+def _arbitrage_sql() -> dict[str, str]:
+    from frostline.operators.spoilage import TIME_TO_SPOILAGE_SQL, _sql_round, _sql_strict
+
+    a = (
+        "power(sin(radians(m.gps_lat - s.current_gps_lat) / 2), 2) + cos(radians(s.current_gps_lat))"
+        " * cos(radians(m.gps_lat)) * power(sin(radians(m.gps_lon - s.current_gps_lon) / 2), 2)"
+    )
+    dist = f"2 * 6371 * asin(sqrt({_sql_strict('least', '1::DOUBLE', a)}))"
+    candidates = f"""
+SELECT s.container_id, s.commodity_type, s.risk_level, s.spoilage_pct, s.remaining_shelf_life_hours,
+       c.quantity_units, c.origin_market_id, m.market_id, m.market_name, m.price_per_unit,
+       m.avg_transport_speed_kmh, m.transport_cost_per_unit_per_km, {dist} AS distance_km
+FROM ({TIME_TO_SPOILAGE_SQL}) s
+JOIN container_metadata c ON c.container_id = s.container_id
+JOIN market_price_data m ON m.commodity_type = s.commodity_type
+"""
+    projected = _sql_strict(
+        "least",
+        "100::DOUBLE",
+        "spoilage_pct + 100::DOUBLE * transit_hours / NULLIF(remaining_shelf_life_hours, 0)",
+    )
+    econ_full = f"""
+WITH c AS ({candidates}),
+t AS (SELECT *, distance_km / NULLIF(avg_transport_speed_kmh, 0) AS transit_hours FROM c),
+p AS (SELECT *, {projected} AS projected_spoilage_pct_at_arrival FROM t),
+y AS (SELECT *, {_sql_strict('greatest', '0::DOUBLE', '1 - projected_spoilage_pct_at_arrival / 100')}
+                AS effective_yield,
+             distance_km * transport_cost_per_unit_per_km * quantity_units AS transport_cost
+      FROM p),
+r AS (SELECT *, price_per_unit * effective_yield * quantity_units AS revenue FROM y)
+SELECT *, revenue - transport_cost AS profit FROM r
+"""
+    economics = f"""
+SELECT container_id, market_id, market_name, origin_market_id, distance_km, transit_hours,
+       projected_spoilage_pct_at_arrival, effective_yield, transport_cost, revenue, profit
+FROM ({econ_full})
+"""
+    ranked_full = f"""
+SELECT *, row_number() OVER (PARTITION BY container_id
+                             ORDER BY profit DESC NULLS LAST, market_id) AS profit_rank
+FROM ({econ_full})
+"""
+    ranked = f"SELECT container_id, market_id, profit, profit_rank::INTEGER AS profit_rank FROM ({ranked_full})"
+    best = f"""
+SELECT container_id, market_id, market_name, distance_km, transit_hours,
+       projected_spoilage_pct_at_arrival, effective_yield, transport_cost, revenue, profit
+FROM ({ranked_full}) WHERE profit_rank = 1
+"""
+    baseline = f"""
+SELECT container_id, origin_market_id, profit AS origin_sell_now_profit
+FROM ({econ_full}) WHERE market_id = origin_market_id
+"""
+    gain = "coalesce(o.origin_sell_now_profit, 0::DOUBLE)"
+    recs = f"""
+SELECT b.container_id, b.risk_level, b.spoilage_pct, b.market_name AS recommended_market,
+       {_sql_round(f'b.profit - {gain}', 2)} AS estimated_profit, b.commodity_type,
+       b.market_id AS recommended_market_id,
+       {_sql_round('b.distance_km', 1)} AS distance_to_market_km,
+       {_sql_round('b.transit_hours', 1)} AS transit_hours,
+       {_sql_round('b.projected_spoilage_pct_at_arrival', 2)} AS projected_spoilage_pct_at_arrival,
+       {_sql_round('b.effective_yield', 3)} AS effective_yield,
+       {_sql_round('b.revenue', 2)} AS projected_revenue,
+       {_sql_round('b.transport_cost', 2)} AS projected_transport_cost,
+       {_sql_round('b.profit', 2)} AS recommended_market_profit,
+       {_sql_round(gain, 2)} AS origin_sell_now_profit
+FROM (SELECT * FROM ({ranked_full}) WHERE profit_rank = 1) b
+LEFT JOIN ({baseline}) o ON o.container_id = b.container_id
+ORDER BY estimated_profit DESC NULLS LAST, b.container_id
+"""
+    nearest = f"""
+SELECT container_id, commodity_type, market_id, market_name, distance_km FROM (
+  SELECT s.container_id, s.commodity_type, m.market_id, m.market_name, {dist} AS distance_km,
+         row_number() OVER (PARTITION BY s.container_id
+                            ORDER BY {dist} NULLS LAST, m.market_id) AS rn
+  FROM ({TIME_TO_SPOILAGE_SQL}) s JOIN market_price_data m ON m.commodity_type = s.commodity_type)
+WHERE rn = 1
+"""
+    summary = f"""
+SELECT recommended_market_id, recommended_market, count(DISTINCT container_id)::BIGINT AS containers,
+       count(*)::BIGINT AS recommendations, sum(estimated_profit) AS total_estimated_profit,
+       avg(projected_spoilage_pct_at_arrival) AS avg_projected_spoilage_pct
+FROM ({recs}) GROUP BY 1, 2
+"""
+    by_commodity = f"""
+SELECT commodity_type, risk_level, count(DISTINCT container_id)::BIGINT AS containers,
+       count(DISTINCT container_id) FILTER (WHERE estimated_profit > 0)::BIGINT AS gaining_containers,
+       sum(estimated_profit) AS total_estimated_profit, count(*)::BIGINT AS recommendations
+FROM ({recs}) GROUP BY 1, 2
+"""
+    return {
+        "candidates": candidates,
+        "economics": economics,
+        "ranked": ranked,
+        "best": best,
+        "baseline": baseline,
+        "recs": recs,
+        "nearest": nearest,
+        "summary": summary,
+        "by_commodity": by_commodity,
+    }
+
+
+_SQL = _arbitrage_sql()
+CANDIDATE_MARKETS_SQL = _SQL["candidates"]
+MARKET_ECONOMICS_SQL = _SQL["economics"]
+RANKED_MARKETS_SQL = _SQL["ranked"]
+BEST_MARKET_SQL = _SQL["best"]
+ORIGIN_BASELINE_SQL = _SQL["baseline"]
+SPOILAGE_ARBITRAGE_SQL = _SQL["recs"]
+NEAREST_MARKET_SQL = _SQL["nearest"]
+MARKET_RECOMMENDATION_SUMMARY_SQL = _SQL["summary"]
+ARBITRAGE_BY_COMMODITY_SQL = _SQL["by_commodity"]

@@ -133,3 +133,72 @@ def city_price_spread(city_prices: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
+# DataFrame jobs above with these statements.
+
+STAGED_READINGS_SQL = """
+SELECT timestamp, container_id, commodity_type, temperature_c, humidity_pct, gps_lat, gps_lon,
+       reading_id, anomaly
+FROM raw_readings
+"""
+
+TEMPERATURE_STATUS_SQL = """
+SELECT container_id, commodity_type, timestamp, temperature_c, humidity_pct, gps_lat, gps_lon,
+       anomaly, CASE WHEN temperature_c > 6 THEN 'ALERT' ELSE 'NORMAL' END AS temperature_status
+FROM raw_readings
+"""
+
+COMMODITY_SUMMARY_SQL = """
+SELECT commodity_type, avg(temperature_c) AS avg_temperature, avg(humidity_pct) AS avg_humidity,
+       count(*)::BIGINT AS total_readings,
+       count(*) FILTER (WHERE anomaly)::BIGINT AS anomalies
+FROM raw_readings GROUP BY commodity_type
+"""
+
+CONTAINER_HISTORY_SQL = """
+SELECT container_id, commodity_type, avg(temperature_c) AS avg_temperature,
+       max(temperature_c) AS max_temperature, min(temperature_c) AS min_temperature,
+       count(*)::BIGINT AS total_readings
+FROM raw_readings GROUP BY container_id, commodity_type
+"""
+
+SENSOR_PRICING_SQL = """
+SELECT r.container_id, r.commodity_type, r.timestamp, r.temperature_c, r.humidity_pct,
+       CASE WHEN r.temperature_c > 6 THEN 'ALERT' ELSE 'NORMAL' END AS temperature_status,
+       p.price_per_kg
+FROM raw_readings r LEFT JOIN commodity_prices p ON r.commodity_type = p.commodity_type
+"""
+
+COMMODITY_DAILY_CONDITIONS_SQL = """
+SELECT commodity_type, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+       count(*)::BIGINT AS readings, avg(temperature_c) AS avg_temperature,
+       min(temperature_c) AS min_temperature, max(temperature_c) AS max_temperature,
+       avg(humidity_pct) AS avg_humidity, count(*) FILTER (WHERE anomaly)::BIGINT AS anomalies,
+       count(DISTINCT container_id)::BIGINT AS containers
+FROM raw_readings WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+CONTAINER_HOURLY_CONDITIONS_SQL = """
+SELECT container_id, date_trunc('hour', timezone('UTC', timestamp)) AS hour_start,
+       count(*)::BIGINT AS readings, avg(temperature_c) AS avg_temperature,
+       min(temperature_c) AS min_temperature, max(temperature_c) AS max_temperature,
+       avg(humidity_pct) AS avg_humidity,
+       count(*) FILTER (WHERE temperature_c > 6)::BIGINT AS alerts
+FROM raw_readings WHERE container_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+CITY_PRICE_SPREAD_SQL = """
+SELECT commodity, count(*)::BIGINT AS quotes, count(DISTINCT city)::BIGINT AS cities,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM city_prices GROUP BY commodity
+"""
+
+PRICE_LISTS_SQL = """
+SELECT 'seed' AS source, CAST(NULL AS VARCHAR) AS city, commodity_type AS commodity,
+       price_per_kg AS price
+FROM commodity_prices
+UNION ALL
+SELECT 'city', city, commodity, price FROM city_prices
+"""

@@ -239,3 +239,106 @@ def commodity_mismatch(raw: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .drop("n")
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
+# DataFrame jobs above with these statements.
+
+_ALL = "timestamp, container_id, commodity_type, temperature_c, humidity_pct, gps_lat, gps_lon, reading_id, anomaly"
+
+SOURCE_TESTS_SQL = f"""
+SELECT 'unique' AS test_name, 'reading_id' AS column_name, count(*)::BIGINT AS failures
+FROM (SELECT reading_id FROM raw_readings WHERE reading_id IS NOT NULL
+      GROUP BY reading_id HAVING count(*) > 1)
+UNION ALL SELECT 'not_null', 'reading_id', count(*) FILTER (WHERE reading_id IS NULL)::BIGINT FROM raw_readings
+UNION ALL SELECT 'not_null', 'container_id', count(*) FILTER (WHERE container_id IS NULL)::BIGINT FROM raw_readings
+UNION ALL SELECT 'not_null', 'timestamp', count(*) FILTER (WHERE timestamp IS NULL)::BIGINT FROM raw_readings
+"""
+SOURCE_TESTS_SQL = f"""
+SELECT test_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({SOURCE_TESTS_SQL})
+"""
+
+DUPLICATE_READING_IDS_SQL = f"""
+SELECT reading_id, count(*)::BIGINT AS occurrences,
+       count(DISTINCT ({_ALL}))::BIGINT AS distinct_rows
+FROM raw_readings WHERE reading_id IS NOT NULL GROUP BY reading_id HAVING count(*) >= 2
+"""
+
+NULL_KEY_REPORT_SQL = f"""
+SELECT {_ALL},
+       list_filter([CASE WHEN reading_id IS NULL THEN 'reading_id' END,
+                    CASE WHEN container_id IS NULL THEN 'container_id' END,
+                    CASE WHEN timestamp IS NULL THEN 'timestamp' END], lambda x: x IS NOT NULL) AS null_keys
+FROM raw_readings
+WHERE reading_id IS NULL OR container_id IS NULL OR timestamp IS NULL
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {_ALL}, count(*)::BIGINT AS copies FROM raw_readings GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DEDUPLICATED_READINGS_SQL = f"SELECT DISTINCT {_ALL} FROM raw_readings"
+
+RANGE_VALIDATION_SQL = f"""
+SELECT * FROM (
+  SELECT {_ALL},
+         list_filter([
+           CASE WHEN temperature_c < -60 OR temperature_c > 80 THEN 'temperature_range' END,
+           CASE WHEN humidity_pct < 0 OR humidity_pct > 100 THEN 'humidity_range' END,
+           CASE WHEN gps_lat < -90 OR gps_lat > 90 THEN 'latitude_range' END,
+           CASE WHEN gps_lon < -180 OR gps_lon > 180 THEN 'longitude_range' END,
+           CASE WHEN gps_lat = 0 AND gps_lon = 0 THEN 'null_island' END], lambda x: x IS NOT NULL)
+           AS failed_checks
+  FROM raw_readings)
+WHERE len(failed_checks) > 0
+"""
+
+DIMENSION_KEY_CHECK_SQL = """
+SELECT 'commodity_prices' AS relation, commodity_type AS key_value, count(*)::BIGINT AS occurrences,
+       count(DISTINCT (commodity_type, price_per_kg))::BIGINT AS distinct_rows
+FROM commodity_prices WHERE commodity_type IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'spoilage_reference', commodity_type, count(*)::BIGINT,
+       count(DISTINCT (commodity_type, ideal_temp_min_c, ideal_temp_max_c, ideal_humidity_min_pct,
+                       ideal_humidity_max_pct, base_shelf_life_hours, temp_spoilage_rate_per_degree,
+                       humidity_spoilage_rate_per_pct))::BIGINT
+FROM spoilage_reference WHERE commodity_type IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'container_metadata', container_id, count(*)::BIGINT,
+       count(DISTINCT (container_id, quantity_units, origin_market_id))::BIGINT
+FROM container_metadata WHERE container_id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'market_price_data', market_id || '|' || commodity_type, count(*)::BIGINT,
+       count(DISTINCT (market_id, market_name, commodity_type, price_per_unit,
+                       avg_transport_speed_kmh, transport_cost_per_unit_per_km, gps_lat, gps_lon))::BIGINT
+FROM market_price_data WHERE market_id IS NOT NULL AND commodity_type IS NOT NULL
+GROUP BY market_id, commodity_type HAVING count(*) >= 2
+"""
+
+ORPHAN_CONTAINERS_SQL = """
+SELECT container_id, 'no_metadata' AS side, count(*)::BIGINT AS readings
+FROM raw_readings
+WHERE container_id IS NOT NULL
+  AND container_id NOT IN (SELECT container_id FROM container_metadata WHERE container_id IS NOT NULL)
+GROUP BY container_id
+UNION ALL
+SELECT DISTINCT container_id, 'no_readings', 0::BIGINT
+FROM container_metadata
+WHERE container_id IS NOT NULL
+  AND container_id NOT IN (SELECT container_id FROM raw_readings WHERE container_id IS NOT NULL)
+"""
+
+UNPRICED_READINGS_SQL = """
+SELECT commodity_type, count(*)::BIGINT AS readings, count(DISTINCT container_id)::BIGINT AS containers
+FROM raw_readings r
+WHERE NOT EXISTS (SELECT 1 FROM commodity_prices p WHERE p.commodity_type = r.commodity_type)
+GROUP BY commodity_type
+"""
+
+COMMODITY_MISMATCH_SQL = """
+SELECT container_id, list_sort(list(DISTINCT commodity_type)) AS commodities,
+       count(*)::BIGINT AS readings
+FROM raw_readings WHERE container_id IS NOT NULL AND commodity_type IS NOT NULL
+GROUP BY container_id HAVING count(DISTINCT commodity_type) >= 2
+"""

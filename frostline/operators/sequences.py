@@ -296,3 +296,94 @@ def temperature_rolling_mean(raw: DataFrame, window_hours: float = 1.0) -> DataF
             "rolling_count_1h",
         )
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result over the stored tables with plain windows
+# over whole containers; tests compare the bucketed jobs above with these statements.
+
+_HOURS = "::DOUBLE / 3600000000::DOUBLE"
+_HAV = (
+    "CASE WHEN {lat1} IS NULL OR {lon1} IS NULL OR {lat2} IS NULL OR {lon2} IS NULL THEN NULL ELSE"
+    " 2 * 6371 * asin(sqrt(least(1::DOUBLE, power(sin(radians({lat2} - {lat1}) / 2), 2)"
+    " + cos(radians({lat1})) * cos(radians({lat2})) * power(sin(radians({lon2} - {lon1}) / 2), 2))))"
+    " END"
+)
+
+SENSOR_SILENCE_GAPS_SQL = f"""
+SELECT container_id, prev AS gap_start, timestamp AS gap_end,
+       (epoch_us(timestamp) - epoch_us(prev)){_HOURS} AS gap_hours
+FROM (SELECT container_id, timestamp,
+             lag(timestamp) OVER (PARTITION BY container_id ORDER BY timestamp) AS prev
+      FROM (SELECT DISTINCT container_id, timestamp FROM raw_readings
+            WHERE container_id IS NOT NULL AND timestamp IS NOT NULL))
+WHERE prev IS NOT NULL AND (epoch_us(timestamp) - epoch_us(prev)){_HOURS} > 6
+"""
+
+_FIX_PAIRS_SQL = f"""
+SELECT container_id, timestamp, reading_id, gps_lat, gps_lon,
+       lag(timestamp) OVER w AS p_ts, lag(reading_id) OVER w AS p_rid,
+       lag(gps_lat) OVER w AS p_lat, lag(gps_lon) OVER w AS p_lon
+FROM raw_readings
+WHERE container_id IS NOT NULL AND timestamp IS NOT NULL AND gps_lat IS NOT NULL AND gps_lon IS NOT NULL
+WINDOW w AS (PARTITION BY container_id ORDER BY timestamp, reading_id NULLS FIRST, gps_lat, gps_lon)
+"""
+
+_PAIR_DIST = _HAV.format(lat1="p_lat", lon1="p_lon", lat2="gps_lat", lon2="gps_lon")
+
+CONTAINER_TRACK_DISTANCE_SQL = f"""
+SELECT container_id, count(*)::BIGINT AS fixes, min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       coalesce(sum({_PAIR_DIST}), 0::DOUBLE) AS track_km
+FROM ({_FIX_PAIRS_SQL}) GROUP BY container_id
+"""
+
+GPS_JUMP_OUTLIERS_SQL = f"""
+SELECT container_id, p_ts AS from_ts, timestamp AS to_ts, p_rid AS from_reading_id,
+       reading_id AS to_reading_id, d AS distance_km,
+       CASE WHEN h > 0 THEN d / h END AS implied_speed_kmh
+FROM (SELECT *, {_PAIR_DIST} AS d, (epoch_us(timestamp) - epoch_us(p_ts)){_HOURS} AS h
+      FROM ({_FIX_PAIRS_SQL}) WHERE p_ts IS NOT NULL)
+WHERE (h > 0 AND d / h > 100) OR (h = 0 AND d > 1)
+"""
+
+TEMPERATURE_ROLLING_MEAN_SQL = """
+SELECT container_id, timestamp, reading_id, temperature_c,
+       avg(temperature_c) OVER w AS rolling_mean_1h, count(*) OVER w AS rolling_count_1h
+FROM (SELECT *, epoch_us(timestamp) AS us FROM raw_readings
+      WHERE container_id IS NOT NULL AND timestamp IS NOT NULL AND temperature_c IS NOT NULL)
+WINDOW w AS (PARTITION BY container_id ORDER BY us RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW)
+"""
+
+_BAND_ROWS_SQL = """
+SELECT r.container_id, r.timestamp, r.reading_id, r.temperature_c,
+       coalesce(r.temperature_c > s.ideal_temp_max_c OR r.temperature_c < s.ideal_temp_min_c, false) AS oob,
+       greatest(r.temperature_c - s.ideal_temp_max_c, s.ideal_temp_min_c - r.temperature_c) AS dev
+FROM raw_readings r JOIN spoilage_reference s ON s.commodity_type = r.commodity_type
+WHERE r.container_id IS NOT NULL AND r.timestamp IS NOT NULL
+  AND r.temperature_c IS NOT NULL AND r.humidity_pct IS NOT NULL
+"""
+
+_BAND_ORDER_SQL = "PARTITION BY container_id ORDER BY timestamp, reading_id NULLS FIRST, temperature_c"
+
+EXCURSION_EPISODES_SQL = f"""
+WITH o AS (SELECT *, lag(oob) OVER ({_BAND_ORDER_SQL}) AS p_oob FROM ({_BAND_ROWS_SQL})),
+n AS (SELECT *, sum(CASE WHEN oob AND (p_oob IS NULL OR NOT p_oob) THEN 1 ELSE 0 END)
+                  OVER ({_BAND_ORDER_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+      FROM o)
+SELECT container_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))){_HOURS} AS duration_hours,
+       count(*)::BIGINT AS readings, max(dev) AS peak_deviation_c
+FROM n WHERE oob GROUP BY container_id, ep
+"""
+
+TIME_OUT_OF_BAND_SQL = f"""
+WITH o AS (SELECT *, lag(oob) OVER ({_BAND_ORDER_SQL}) AS p_oob,
+                  lag(timestamp) OVER ({_BAND_ORDER_SQL}) AS p_ts
+           FROM ({_BAND_ROWS_SQL})),
+g AS (SELECT container_id, (epoch_us(max(timestamp)) - epoch_us(min(timestamp))){_HOURS} AS observed_hours,
+             coalesce(sum(CASE WHEN p_oob THEN (epoch_us(timestamp) - epoch_us(p_ts)){_HOURS} ELSE 0 END), 0)
+               AS out_of_band_hours
+      FROM o GROUP BY container_id)
+SELECT container_id, observed_hours, out_of_band_hours,
+       CASE WHEN observed_hours <> 0 THEN out_of_band_hours / observed_hours END AS out_of_band_share
+FROM g
+"""

@@ -131,3 +131,32 @@ def heavy_hitter_containers(raw: DataFrame, k: int = 20) -> DataFrame:
         "container_id",
         "estimated_readings",
     )
+
+
+# Reference SQL (DuckDB dialect) for the exact percentiles: the interpolation written out over
+# row numbers; tests compare :func:`exact_temperature_percentiles` with it.
+
+EXACT_TEMPERATURE_PERCENTILES_SQL = """
+WITH v AS (
+  SELECT commodity_type, temperature_c AS t,
+         row_number() OVER (PARTITION BY commodity_type ORDER BY temperature_c) AS i,
+         count(*) OVER (PARTITION BY commodity_type) AS n
+  FROM raw_readings WHERE temperature_c IS NOT NULL),
+p AS (SELECT * FROM (VALUES ('p50', 0.5), ('p90', 0.9), ('p99', 0.99)) AS x(name, p)),
+h AS (SELECT DISTINCT v.commodity_type, v.n, p.name, (v.n - 1) * p.p::DOUBLE + 1 AS h FROM v, p),
+q AS (
+  SELECT h.commodity_type, h.name,
+         max(CASE WHEN v.i = floor(h.h) THEN v.t END) AS lo,
+         max(CASE WHEN v.i = least(floor(h.h) + 1, h.n) THEN v.t END) AS hi,
+         any_value(h.h - floor(h.h)) AS frac
+  FROM h JOIN v ON v.commodity_type IS NOT DISTINCT FROM h.commodity_type
+  GROUP BY h.commodity_type, h.name),
+r AS (SELECT commodity_type, name, lo + frac * (hi - lo) AS val FROM q),
+c AS (SELECT commodity_type, count(temperature_c)::BIGINT AS n FROM raw_readings GROUP BY commodity_type)
+SELECT c.commodity_type, c.n,
+       max(CASE WHEN r.name = 'p50' THEN r.val END) AS p50,
+       max(CASE WHEN r.name = 'p90' THEN r.val END) AS p90,
+       max(CASE WHEN r.name = 'p99' THEN r.val END) AS p99
+FROM c LEFT JOIN r ON r.commodity_type IS NOT DISTINCT FROM c.commodity_type
+GROUP BY c.commodity_type, c.n
+"""

@@ -145,3 +145,77 @@ def top_at_risk_containers(spoilage: DataFrame, k: int = 100) -> DataFrame:
         "risk_level",
         "remaining_shelf_life_hours",
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
+# DataFrame jobs above with these statements. DuckDB's greatest/least skip NULL operands, so the
+# statements guard them explicitly, and round through decimal text to round half away from zero
+# on the shortest decimal form.
+
+
+def _sql_strict(fn: str, *args: str) -> str:
+    nulls = " OR ".join(f"({a}) IS NULL" for a in args)
+    return f"CASE WHEN {nulls} THEN NULL ELSE {fn}({', '.join(args)}) END"
+
+
+def _sql_round(x: str, n: int) -> str:
+    return f"round(({x})::VARCHAR::DECIMAL(38,12), {n})::DOUBLE"
+
+
+def _sql_band(v: str, lo: str, hi: str) -> str:
+    return f"({_sql_strict('greatest', '0::DOUBLE', f'{v} - {hi}')} + {_sql_strict('greatest', '0::DOUBLE', f'{lo} - {v}')})"
+
+
+def _spoilage_sql() -> str:
+    from frostline.operators.state import CONTAINER_STATE_SQL
+
+    life = "(base_shelf_life_hours / NULLIF(degradation_factor, 0))"
+    raw_pct = _sql_round(f"100::DOUBLE * hours_elapsed / NULLIF({life}, 0)", 2)
+    return f"""
+WITH s AS ({CONTAINER_STATE_SQL}),
+j AS (SELECT s.*, r.* EXCLUDE (commodity_type) FROM s JOIN spoilage_reference r USING (commodity_type)),
+d AS (
+  SELECT *,
+    {_sql_band('avg_temperature_c', 'ideal_temp_min_c', 'ideal_temp_max_c')} AS avg_temp_deviation_c,
+    {_sql_band('avg_humidity_pct', 'ideal_humidity_min_pct', 'ideal_humidity_max_pct')} AS avg_humidity_deviation_pct,
+    {_sql_strict('greatest', '0::DOUBLE', 'max_temperature_c - ideal_temp_max_c', 'ideal_temp_min_c - min_temperature_c')} AS peak_temp_deviation_c
+  FROM j),
+f AS (
+  SELECT *, 1::DOUBLE + avg_temp_deviation_c * temp_spoilage_rate_per_degree
+            + avg_humidity_deviation_pct * humidity_spoilage_rate_per_pct AS degradation_factor
+  FROM d),
+p AS (
+  SELECT *, {_sql_round(life, 1)} AS remaining_shelf_life_hours,
+         coalesce({_sql_strict('least', '100::DOUBLE', raw_pct)}, 0::DOUBLE) AS spoilage_pct
+  FROM f)
+SELECT container_id, commodity_type, first_reading_ts, latest_reading_ts, hours_elapsed,
+       current_temperature_c, current_humidity_pct, current_gps_lat, current_gps_lon,
+       avg_temperature_c, avg_humidity_pct, avg_temp_deviation_c, avg_humidity_deviation_pct,
+       peak_temp_deviation_c, anomaly_reading_count, total_valid_readings, degradation_factor,
+       remaining_shelf_life_hours, spoilage_pct,
+       CASE WHEN spoilage_pct >= 90 THEN 'Critical' WHEN spoilage_pct >= 70 THEN 'High'
+            WHEN spoilage_pct >= 40 THEN 'Medium' ELSE 'Low' END AS risk_level
+FROM p
+"""
+
+
+TIME_TO_SPOILAGE_SQL = _spoilage_sql()
+
+BAND_DEVIATIONS_SQL = f"""
+SELECT container_id, commodity_type, avg_temp_deviation_c, avg_humidity_deviation_pct,
+       peak_temp_deviation_c
+FROM ({TIME_TO_SPOILAGE_SQL})
+"""
+
+RISK_TIER_SUMMARY_SQL = f"""
+SELECT commodity_type, risk_level, count(*)::BIGINT AS containers,
+       avg(spoilage_pct) AS avg_spoilage_pct, max(spoilage_pct) AS max_spoilage_pct
+FROM ({TIME_TO_SPOILAGE_SQL}) GROUP BY 1, 2
+"""
+
+TOP_AT_RISK_CONTAINERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY spoilage_pct DESC, container_id)::INTEGER AS rank,
+       container_id, commodity_type, spoilage_pct, risk_level, remaining_shelf_life_hours
+FROM ({TIME_TO_SPOILAGE_SQL})
+ORDER BY spoilage_pct DESC, container_id LIMIT 100
+"""

@@ -152,3 +152,37 @@ def container_state(readings: DataFrame) -> DataFrame:
         "anomaly_reading_count",
         "total_valid_readings",
     )
+
+
+# Reference SQL (DuckDB dialect) stating the container state over the stored tables; tests
+# compare :func:`container_state` with it.
+
+CONTAINER_STATE_SQL = """
+WITH v AS (
+  SELECT * FROM raw_readings
+  WHERE container_id IS NOT NULL AND timestamp IS NOT NULL
+    AND temperature_c IS NOT NULL AND humidity_pct IS NOT NULL),
+agg AS (
+  SELECT container_id, min(timestamp) AS first_reading_ts, max(timestamp) AS latest_reading_ts,
+         avg(temperature_c) AS avg_temperature_c, max(temperature_c) AS max_temperature_c,
+         min(temperature_c) AS min_temperature_c, avg(humidity_pct) AS avg_humidity_pct,
+         count(*) FILTER (WHERE anomaly)::BIGINT AS anomaly_reading_count,
+         count(*)::BIGINT AS total_valid_readings
+  FROM v GROUP BY container_id),
+cur AS (
+  SELECT * FROM (
+    SELECT v.*, row_number() OVER (
+      PARTITION BY container_id
+      ORDER BY timestamp DESC, reading_id DESC NULLS LAST, commodity_type DESC NULLS LAST,
+               temperature_c DESC, humidity_pct DESC, gps_lat DESC NULLS LAST,
+               gps_lon DESC NULLS LAST) AS rn
+    FROM v) WHERE rn = 1)
+SELECT a.container_id, c.commodity_type, a.first_reading_ts, a.latest_reading_ts,
+       (epoch_us(a.latest_reading_ts) - epoch_us(a.first_reading_ts))::DOUBLE / 3600000000::DOUBLE
+         AS hours_elapsed,
+       c.temperature_c AS current_temperature_c, c.humidity_pct AS current_humidity_pct,
+       c.gps_lat AS current_gps_lat, c.gps_lon AS current_gps_lon,
+       a.avg_temperature_c, a.max_temperature_c, a.min_temperature_c, a.avg_humidity_pct,
+       a.anomaly_reading_count, a.total_valid_readings
+FROM agg a JOIN cur c USING (container_id)
+"""

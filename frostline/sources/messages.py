@@ -266,3 +266,12 @@ def topic_mirror_records(records: DataFrame) -> DataFrame:
         F.current_timestamp().alias("published_at"),
         "value",
     )
+
+
+# Reference SQL (DuckDB dialect) for the resend report; decoding plays no part in it.
+
+RESENT_MESSAGES_SQL = """
+SELECT value, count(*)::BIGINT AS copies, min(published_at) AS first_published_at,
+       max(published_at) AS last_published_at
+FROM sensor_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+"""

@@ -31,7 +31,8 @@ def csv_export_stream(
     The file source's checkpoint records every file it has read, so each file is processed
     once, also across restarts.
     """
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder).select(F.input_file_name().alias("file_name"), F.col("value"))
+    files = reader.text(folder, wholetext=True)
+    return files.select(F.input_file_name().alias("file_name"), F.col("value"))
