@@ -203,10 +203,15 @@ def recommend(best: DataFrame, baseline: DataFrame) -> DataFrame:
 
     ``best`` is :func:`top_ranked` output, which still carries the container's spoilage columns.
     """
-    base = F.coalesce(F.col("origin_sell_now_profit"), F.lit(0.0))
     joined = best.join(
         baseline.select("container_id", "origin_sell_now_profit"), "container_id", "left"
     )
+    return round_recommendations(joined)
+
+
+def round_recommendations(joined: DataFrame) -> DataFrame:
+    """Published recommendation columns: gain over the baseline (0 if none) and rounded audit values."""
+    base = F.coalesce(F.col("origin_sell_now_profit"), F.lit(0.0))
     return joined.select(
         "container_id",
         "risk_level",
@@ -232,10 +237,36 @@ def order_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
+def best_with_baselines(economics: DataFrame) -> DataFrame:
+    """Top-ranked market per container with each origin-market profit beside it, in one pass.
+
+    Both the ranking and the origin profits are window expressions over the container's
+    candidates, which already sit together in one partition, so the candidates are neither
+    recomputed for a second branch nor joined back. Each origin row of the container becomes
+    one output row (several with repeated registry or market rows); none leaves one row with
+    no baseline.
+    """
+    everything = Window.partitionBy("container_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    origin = F.when(
+        F.col("market_id") == F.col("origin_market_id"), F.struct(F.col("profit").alias("p"))
+    )
+    ranked = economics.withColumn("profit_rank", F.row_number().over(_rank_window())).withColumn(
+        "_origins", F.collect_list(origin).over(everything)
+    )
+    return (
+        ranked.where(F.col("profit_rank") == 1)
+        .withColumn("_origin", F.explode_outer("_origins"))
+        .withColumn("origin_sell_now_profit", F.col("_origin.p"))
+        .drop("profit_rank", "_origins", "_origin")
+    )
+
+
 def spoilage_arbitrage(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame) -> DataFrame:
     """Recommended market per container and the gain over its origin, best gains first."""
     economics = market_economics(candidate_markets(spoilage, metadata, markets))
-    return order_recommendations(recommend(top_ranked(economics), origin_baseline(economics)))
+    return order_recommendations(round_recommendations(best_with_baselines(economics)))
 
 
 def nearest_market(spoilage: DataFrame, markets: DataFrame) -> DataFrame:

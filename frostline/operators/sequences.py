@@ -7,12 +7,14 @@ readings. Instead each container's timeline is cut into time buckets (one hour b
 * consecutive pairs are found inside each (container, bucket) window, and the first row of a
   bucket takes the last row of the container's previous non-empty bucket from a small
   per-bucket summary;
-* running counts add the counts of earlier buckets, again from the per-bucket summary;
+* running maxima (used to label excursion episodes) take the maximum of earlier buckets from
+  the same kind of summary;
 * the one-hour rolling mean copies each row into the next bucket as context, so every window
   frame is complete inside one (container, bucket) group.
 
-Work per task is then bounded by one container-hour of readings, and the extra data moved is the
-bucket summary, one row per container-hour.
+Bucket summaries are aggregations of the input, combined partially before their shuffle, so the
+readings themselves are shuffled once. Work per task is bounded by one container-hour of
+readings, and the extra data moved is one summary row per container-hour.
 """
 
 from __future__ import annotations
@@ -48,50 +50,31 @@ def with_previous(
     ``order`` and ``carry`` are (field name, column) pairs. Rows are ordered by the ``order``
     fields (ascending, NULL first); the first row of a key has a NULL ``_prev``. The result
     also carries ``_bucket`` and ``_rec`` (the row's own struct).
+
+    The rows are shuffled once, on (key, bucket). The last row of every bucket comes from a
+    separate aggregation of the input (``max`` of the row struct, combined partially before
+    its shuffle), so the bucket summary never re-reads the windowed rows.
     """
     rec = F.struct(*[c.alias(n) for n, c in order + carry])
     staged = df.withColumn("_bucket", _bucket(F.col(ts_col), bucket_micros)).withColumn("_rec", rec)
     inner = Window.partitionBy(key, "_bucket").orderBy(*[F.col(f"_rec.{n}") for n, _ in order])
-    staged = staged.withColumn("_prev_in", F.lag("_rec").over(inner)).withColumn(
-        "_last_in_bucket", F.lead(F.lit(1)).over(inner).isNull()
+    rows = staged.withColumn("_prev_in", F.lag("_rec").over(inner))
+    prev_bucket = _bucket_summary(staged, key, F.max("_rec")).select(
+        key, "_bucket", F.lag("_summary").over(_buckets(key)).alias("_prev_bucket_last")
     )
-    last = staged.where(F.col("_last_in_bucket")).select(key, "_bucket", F.col("_rec").alias("_last"))
-    prev_bucket = last.withColumn(
-        "_prev_bucket_last", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))
-    ).select(key, "_bucket", "_prev_bucket_last")
     return (
-        staged.join(prev_bucket, [key, "_bucket"], "inner")
+        rows.join(prev_bucket, [key, "_bucket"], "inner")
         .withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_last")))
-        .drop("_prev_in", "_prev_bucket_last", "_last_in_bucket")
+        .drop("_prev_in", "_prev_bucket_last")
     )
 
 
-def running_count(
-    df: DataFrame, key: str, order: list[str], flag: Column, name: str
-) -> DataFrame:
-    """Add ``name``: the number of rows with ``flag`` true up to and including each row.
+def _bucket_summary(staged: DataFrame, key: str, agg: Column) -> DataFrame:
+    return staged.groupBy(key, "_bucket").agg(agg.alias("_summary"))
 
-    ``df`` must hold ``_bucket`` (from :func:`with_previous`); per-bucket totals are summed over
-    earlier buckets in a small window and added to the in-bucket running count.
-    """
-    inner = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    staged = df.withColumn("_flag", F.when(flag, 1).otherwise(0)).withColumn(
-        "_run_in", F.sum("_flag").over(inner)
-    )
-    totals = staged.groupBy(key, "_bucket").agg(F.sum("_flag").alias("_bucket_total"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key, "_bucket", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset")
-    )
-    return (
-        staged.join(offsets, [key, "_bucket"], "inner")
-        .withColumn(name, F.col("_offset") + F.col("_run_in"))
-        .drop("_flag", "_run_in", "_offset")
-    )
+
+def _buckets(key: str):
+    return Window.partitionBy(key).orderBy("_bucket")
 
 
 def sensor_silence_gaps(raw: DataFrame, gap_hours: float = DEFAULT_SILENCE_HOURS) -> DataFrame:
@@ -202,18 +185,42 @@ def _band_order():
     ]
 
 
-def excursion_episodes(raw: DataFrame, spoilage_reference: DataFrame) -> DataFrame:
-    """Runs of consecutive out-of-band readings per container, with duration and peak."""
-    rows = with_previous(
-        _band_rows(raw, spoilage_reference), "container_id", _band_order(), [("oob", F.col("_oob"))]
+def excursion_episodes(
+    raw: DataFrame, spoilage_reference: DataFrame, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
+    """Runs of consecutive out-of-band readings per container, with duration and peak.
+
+    Every reading of a run has the same last in-band reading before it, so that reading's order
+    key identifies the run. It is a running maximum, which splits over time buckets: within a
+    bucket a window takes the latest in-band key so far, and a bucket with none takes the latest
+    in-band key of all earlier buckets from a per-bucket summary (an aggregation of the input).
+    """
+    rows = _band_rows(raw, spoilage_reference)
+    key = F.struct(
+        F.col("timestamp").alias("ts"),
+        F.col("reading_id").alias("rid"),
+        F.col("temperature_c").alias("temp"),
+    )
+    staged = rows.withColumn("_bucket", _bucket(F.col("timestamp"), bucket_micros)).withColumn(
+        "_calm", F.when(~F.col("_oob"), key)
+    )
+    so_far = (
+        Window.partitionBy("container_id", "_bucket")
+        .orderBy("timestamp", "reading_id", "temperature_c")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    earlier = _buckets("container_id").rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = _bucket_summary(staged, "container_id", F.max("_calm")).select(
+        "container_id", "_bucket", F.max("_summary").over(earlier).alias("_carry")
     )
-    starts = F.col("_oob") & (F.col("_prev").isNull() | ~F.col("_prev.oob"))
-    numbered = running_count(
-        rows, "container_id", ["timestamp", "reading_id", "temperature_c"], starts, "_episode"
+    episodes = (
+        staged.withColumn("_calm_in", F.max("_calm").over(so_far))
+        .where(F.col("_oob"))
+        .join(carry_in, ["container_id", "_bucket"], "inner")
+        .withColumn("_episode", F.coalesce(F.col("_calm_in"), F.col("_carry")))
     )
     return (
-        numbered.where(F.col("_oob"))
-        .groupBy("container_id", "_episode")
+        episodes.groupBy("container_id", "_episode")
         .agg(
             F.min("timestamp").alias("start_ts"),
             F.max("timestamp").alias("end_ts"),

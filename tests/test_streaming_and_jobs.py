@@ -117,3 +117,23 @@ def test_merge_into_raw_is_idempotent(spark, sf001):
     assert added > 0
     assert jobs.merge_into_raw(spark, path, source) == 0
     assert spark.read.parquet(path).count() == raw.count() + added
+
+
+def test_spoilage_as_of_daily_matches_recompute(spark, sf001):
+    from frostline.operators import spoilage
+    from frostline.operators.replay import spoilage_as_of_daily
+
+    raw = read_table(spark, sf001, "raw_readings")
+    rules = read_table(spark, sf001, "spoilage_reference")
+    replay = spoilage_as_of_daily(raw, rules)
+    days = sorted(r.as_of_date for r in replay.select("as_of_date").distinct().collect())
+    assert days == [days[0] + dt.timedelta(days=i) for i in range(len(days))]
+    cols = ["container_id", "commodity_type", "hours_elapsed", "spoilage_pct", "risk_level"]
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        want = spoilage.time_to_spoilage(state.container_state(raw.where(F.col("timestamp") < F.lit(cutoff))), rules)
+        got = replay.where(F.col("as_of_date") == F.lit(day)).select(*cols)
+        rounded = [F.round("hours_elapsed", 6).alias("hours_elapsed")]
+        g = got.select("container_id", "commodity_type", *rounded, "spoilage_pct", "risk_level")
+        w = want.select("container_id", "commodity_type", *rounded, "spoilage_pct", "risk_level")
+        assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
