@@ -2,8 +2,8 @@
 
 Exact percentiles are computed from a value histogram rather than by sorting every reading of a
 commodity in one task: readings are first reduced to (commodity, value, count) rows with partial
-aggregation, and only that histogram, whose size is bounded by the number of distinct values, is
-ordered per commodity.
+aggregation, and the histogram is ordered in value bins, so a commodity with many readings or many
+distinct values is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -47,20 +47,38 @@ def approx_temperature_percentiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def exact_temperature_percentiles(raw: DataFrame) -> DataFrame:
-    """Exact linearly interpolated percentiles per commodity (positions (n - 1) * p + 1)."""
-    counts = raw.groupBy("commodity_type").agg(F.count("temperature_c").alias("n"))
+def exact_temperature_percentiles(raw: DataFrame, bin_width: float = 1.0) -> DataFrame:
+    """Exact linearly interpolated percentiles per commodity (positions (n - 1) * p + 1).
+
+    Readings are reduced to a (commodity, value, count) histogram, which is then cut into value
+    bins of ``bin_width`` degrees. Running counts are taken inside each (commodity, bin), and each
+    bin's offset comes from a prefix sum over the small per-bin totals, so no task ever orders a
+    whole commodity. A wanted rank is first located in its bin (small table), then in the bin's
+    histogram rows (equi-join on commodity and bin).
+    """
+    key = F.struct(F.col("commodity_type").alias("c"))
+    counts = raw.groupBy("commodity_type").agg(F.count("temperature_c").alias("n")).withColumn("_k", key)
     hist = (
         raw.where(F.col("temperature_c").isNotNull())
         .groupBy("commodity_type", "temperature_c")
         .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("_k", key)
+        .withColumn("_bin", F.floor(F.col("temperature_c") / F.lit(bin_width)))
     )
-    upto = (
-        Window.partitionBy("commodity_type")
+    earlier = Window.partitionBy("_k").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (
+        hist.groupBy("_k", "_bin")
+        .agg(F.sum("c").alias("_total"))
+        .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    )
+    within = (
+        Window.partitionBy("_k", "_bin")
         .orderBy("temperature_c")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    hist = hist.withColumn("_cum", F.sum("c").over(upto)).withColumn("_before", F.col("_cum") - F.col("c"))
+    hist = hist.withColumn("_cum_in", F.sum("c").over(within)).withColumn(
+        "_before_in", F.col("_cum_in") - F.col("c")
+    )
     wanted = []
     for name, p in PERCENTILES:
         h = (F.col("n") - 1) * F.lit(p) + 1
@@ -73,43 +91,38 @@ def exact_temperature_percentiles(raw: DataFrame) -> DataFrame:
                 F.least(lo + 1, F.col("n")).alias("r_hi"),
             )
         )
-    targets = counts.where(F.col("n") > 0).select(
-        "commodity_type", "n", F.explode(F.array(*wanted)).alias("t")
+    ranks = (
+        counts.where(F.col("n") > 0)
+        .select("_k", F.explode(F.array(*wanted)).alias("t"))
+        .select(
+            "_k",
+            F.col("t.name").alias("name"),
+            F.col("t.frac").alias("frac"),
+            F.explode(
+                F.array(
+                    F.struct(F.lit("lo").alias("side"), F.col("t.r_lo").alias("rank")),
+                    F.struct(F.lit("hi").alias("side"), F.col("t.r_hi").alias("rank")),
+                )
+            ).alias("r"),
+        )
+        .select("_k", "name", "frac", F.col("r.side").alias("side"), F.col("r.rank").alias("rank"))
     )
-    ranks = targets.select(
-        "commodity_type",
-        F.col("t.name").alias("name"),
-        F.col("t.frac").alias("frac"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("lo").alias("side"), F.col("t.r_lo").alias("rank")),
-                F.struct(F.lit("hi").alias("side"), F.col("t.r_hi").alias("rank")),
-            )
-        ).alias("r"),
-    ).select("commodity_type", "name", "frac", F.col("r.side").alias("side"), F.col("r.rank").alias("rank"))
-    located = ranks.alias("r").join(
-        hist.alias("h"),
-        F.col("r.commodity_type").eqNullSafe(F.col("h.commodity_type"))
-        & (F.col("h._before") < F.col("r.rank"))
-        & (F.col("r.rank") <= F.col("h._cum")),
-        "inner",
-    ).select(
-        F.col("r.commodity_type").alias("commodity_type"),
-        F.col("r.name").alias("name"),
-        F.col("r.frac").alias("frac"),
-        F.col("r.side").alias("side"),
-        F.col("h.temperature_c").alias("v"),
+    in_bin = ranks.join(bins, "_k").where(
+        (F.col("_offset") < F.col("rank")) & (F.col("rank") <= F.col("_offset") + F.col("_total"))
+    ).select("_k", "_bin", "name", "frac", "side", (F.col("rank") - F.col("_offset")).alias("rank_in"))
+    located = in_bin.join(hist, ["_k", "_bin"]).where(
+        (F.col("_before_in") < F.col("rank_in")) & (F.col("rank_in") <= F.col("_cum_in"))
     )
-    per = located.groupBy("commodity_type", "name").agg(
+    per = located.groupBy("_k", "name").agg(
         F.first("frac").alias("frac"),
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("v_hi"),
+        F.max(F.when(F.col("side") == "lo", F.col("temperature_c"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("temperature_c"))).alias("v_hi"),
     ).withColumn("value", F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
-    wide = per.groupBy("commodity_type").agg(
+    wide = per.groupBy("_k").agg(
         *[F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name, _ in PERCENTILES]
     )
-    return counts.join(wide, counts["commodity_type"].eqNullSafe(wide["commodity_type"]), "left").select(
-        counts["commodity_type"], "n", *[wide[name] for name, _ in PERCENTILES]
+    return counts.join(wide, "_k", "left").select(
+        "commodity_type", "n", *[name for name, _ in PERCENTILES]
     )
 
 

@@ -41,7 +41,7 @@ def merge_history_batch(
 ) -> bool:
     """Merge one batch of readings into the stored container-history aggregates."""
     table = VersionedTable(spark, store_root)
-    if batch_id in table.applied():
+    if table.applied(batch_id):
         return False
     part = _history_partial(batch)
     old = table.read()
@@ -66,7 +66,7 @@ def merge_state_batch(
 ) -> bool:
     """Merge one batch of readings into the stored container state (upsert by container)."""
     table = VersionedTable(spark, store_root)
-    if batch_id in table.applied():
+    if table.applied(batch_id):
         return False
     part = state.partial_state(state.valid_readings(batch))
     old = table.read()

@@ -33,7 +33,7 @@ def upsert_batch(
 ) -> bool:
     """Replace the rows of ``keys`` present in the batch; a batch already applied is skipped."""
     table = VersionedTable(spark, store_root)
-    if batch_id in table.applied():
+    if table.applied(batch_id):
         return False
     new = replace_by_key(table.read(), rows if delete_keys is None else delete_keys, rows, keys)
     return table.commit(batch_id, new)

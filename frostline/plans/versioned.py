@@ -34,12 +34,12 @@ class VersionedTable:
         except Exception:
             return None
 
-    def applied(self) -> set[str]:
-        """Batch ids already merged (the log is small: one row per batch)."""
+    def applied(self, batch_id: str) -> bool:
+        """Whether ``batch_id`` was already merged (a filtered count over the batch log)."""
         log = self._log()
         if log is None:
-            return set()
-        return {r.batch_id for r in log.select("batch_id").collect()}
+            return False
+        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current_version(self) -> int:
         log = self._log()
@@ -57,7 +57,7 @@ class VersionedTable:
 
     def commit(self, batch_id: str, new_state: DataFrame) -> bool:
         """Store ``new_state`` as the next version and log ``batch_id``; skip a logged batch."""
-        if batch_id in self.applied():
+        if self.applied(batch_id):
             return False
         v = self.current_version() + 1
         new_state.write.mode("overwrite").parquet(self.version_path(v))
