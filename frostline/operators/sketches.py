@@ -140,7 +140,7 @@ def heavy_hitter_containers(raw: DataFrame, k: int = 20) -> DataFrame:
     order = [F.col("estimated_readings").desc(), F.col("container_id").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).alias("rank"),
         "container_id",
         "estimated_readings",
     )

@@ -138,7 +138,7 @@ def top_at_risk_containers(spoilage: DataFrame, k: int = 100) -> DataFrame:
     order = [F.col("spoilage_pct").desc_nulls_last(), F.col("container_id").asc_nulls_last()]
     top = spoilage.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).alias("rank"),
         "container_id",
         "commodity_type",
         "spoilage_pct",
