@@ -193,9 +193,21 @@ JSON_WRITE_OPTIONS = {
 }
 
 
+# Whole-second timestamps are written without a fraction, as devices send them.
+JSON_WRITE_WHOLE_SECONDS = {**JSON_WRITE_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
-    """One JSON telemetry message per reading, in the file encoding, as ``value`` text."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in READING_COLUMNS]), JSON_WRITE_OPTIONS)
+    """One JSON telemetry message per reading, in the file encoding, as ``value`` text.
+
+    All nine keys are written (NULL as null); the timestamp is UTC ISO 8601 with 'Z', with a
+    fraction of a second only when the reading has one.
+    """
+    row = F.struct(*[F.col(c) for c in READING_COLUMNS])
+    whole = (F.unix_micros("timestamp") % F.lit(1_000_000)) == 0
+    payload = F.when(
+        F.col("timestamp").isNull() | whole, F.to_json(row, JSON_WRITE_WHOLE_SECONDS)
+    ).otherwise(F.to_json(row, JSON_WRITE_OPTIONS))
     return readings.select(payload.alias("value"))
 
 
