@@ -189,3 +189,29 @@ def test_partitioned_write_prunes_and_overwrites_only_written_dates(spark):
     after = files.read_readings_partitioned(spark, path)
     assert after.count() == 2
     assert after.where(F.col("reading_date").isNull()).count() == 1
+
+
+def test_price_list_and_export_file_readers(spark, tmp_path):
+    # Made-up seed, city list and export file, written as a user would receive them.
+    seed = tmp_path / "seed.csv"
+    seed.write_text("commodity_type,price_per_kg\nDairy,65\nMeat,180.5\n")
+    city = tmp_path / "city.csv"
+    city.write_text("city,commodity,price\nPort A,Mango,120\nPort B ,mango,\n")
+    export = tmp_path / "exports"
+    export.mkdir()
+    header = "timestamp,container_id,commodity_type,temperature_c,humidity_pct,gps_lat,gps_lon,reading_id,anomaly"
+    (export / "readings_1.csv").write_bytes(
+        ("﻿" + header + "\r\n2026-03-02T01:00:00+00:00,ABCU1234567,Dairy,3.5,80,1,2,id-1,True\r\n\r\n").encode()
+    )
+    prices = files.read_price_seed_csv(spark, str(seed))
+    cities = files.read_city_prices_csv(spark, str(city))
+    listing = files.price_listing(prices, cities).orderBy("source", "commodity").collect()
+    assert [(r.source, r.city, r.commodity, r.price) for r in listing] == [
+        ("city", "Port A", "Mango", 120.0),
+        ("city", "Port B ", "mango", None),
+        ("seed", None, "Dairy", 65.0),
+        ("seed", None, "Meat", 180.5),
+    ]
+    lines = csv_lines.read_csv_export_lines(spark, str(export))
+    parsed = csv_lines.parse_csv_lines(lines).collect()
+    assert [(r.line_no, r.status, r.temperature_c, r.anomaly) for r in parsed] == [(2, "accepted", 3.5, True)]
