@@ -179,7 +179,7 @@ def fit_anomaly_model(features: DataFrame, seed: int = 11) -> PipelineModel:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(maxIter=40, maxDepth=5, seed=seed, labelCol="label"),
+            GBTClassifier(maxIter=20, maxDepth=5, seed=seed, labelCol="label"),
         ]
     )
     return pipeline.fit(labelled)

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Local work folders chosen for sessions that run without the setting, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def build_session(app_name: str = "frostline", master: str | None = None, **conf) -> SparkSession:
     """A session with the settings the jobs assume: AQE on, UTC, no web UI."""
@@ -41,18 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     which is what tests need. On a cluster an unset value is an error: a machine-local folder
     would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running frostline jobs"
             )
+        # The setting cannot change once the session runs; remember a fresh folder instead.
         root = tempfile.mkdtemp(prefix="frostline-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

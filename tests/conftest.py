@@ -9,19 +9,22 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from frostline.session import build_session
 
 
+def _session(name, **conf):
+    """A local session; a work folder of our own is set only when the defaults name none."""
+    session = build_session(name, master="local[4]", **conf)
+    if session.sparkContext.getConf().get("spark.checkpoint.dir", None) is None:
+        session.stop()
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="frostline-tests-")
+        session = build_session(name, master="local[4]", **conf)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="frostline-tests-")
-    session = build_session(
-        "frostline-tests",
-        master="local[4]",
-        **{
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": work,
-            "spark.driver.memory": "6g",
-        },
+    session = _session(
+        "frostline-tests", **{"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
     )
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
