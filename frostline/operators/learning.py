@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.timecols import MICROS_PER_HOUR, utc_hour_start
@@ -123,8 +123,9 @@ FEATURES = [
 def anomaly_features(readings: DataFrame, spoilage_reference: DataFrame) -> DataFrame:
     """Model features of every reading with a temperature; the row's own flag is not used.
 
-    Container means come from one aggregation joined back on ``container_id`` (adaptive
-    execution splits the join for a container that holds a large share of the rows).
+    Container means come from one aggregation joined back on ``container_id``. The means are
+    broadcast when the fleet is small enough (size-checked); otherwise the join shuffles, and
+    adaptive execution splits the partition of a container that holds a large share of rows.
     """
     rules = bounded_broadcast(
         spoilage_reference.select(
@@ -136,8 +137,10 @@ def anomaly_features(readings: DataFrame, spoilage_reference: DataFrame) -> Data
         )
     )
     rows = readings.where(F.col("temperature_c").isNotNull())
-    means = rows.groupBy("container_id").agg(
-        F.avg("temperature_c").alias("_cmean_t"), F.avg("humidity_pct").alias("_cmean_h")
+    means = bounded_broadcast(
+        rows.groupBy("container_id").agg(
+            F.avg("temperature_c").alias("_cmean_t"), F.avg("humidity_pct").alias("_cmean_h")
+        )
     )
     t, h = F.col("temperature_c"), F.col("humidity_pct")
     zero = F.lit(0.0)

@@ -9,7 +9,6 @@ tables) put their output in a fresh folder below the session's work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from frostline.operators import arbitrage, marts, quality, sequences, sketches, spoilage, state
 from frostline.operators.joins import spread_for_cpu

@@ -25,9 +25,12 @@ def build_session(app_name: str = "frostline", master: str | None = None, **conf
     if master:
         builder = builder.master(master)
     defaults = {
+        # Adaptive execution re-plans joins from measured sizes, merges small shuffle
+        # partitions and splits skewed ones (a container can hold a large share of readings).
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
