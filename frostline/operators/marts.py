@@ -202,3 +202,47 @@ FROM commodity_prices
 UNION ALL
 SELECT 'city', city, commodity, price FROM city_prices
 """
+
+
+def band_compliance_daily(raw: DataFrame, spoilage_reference: DataFrame) -> DataFrame:
+    """Per commodity and UTC day: how many readings sat inside the ideal temperature band.
+
+    Readings with a time and temperature whose commodity has a rule (exact text). ``in_band``
+    counts readings within [min, max] inclusive; ``compliance`` is their share; the mean excess
+    is the average distance outside the band over all counted readings (0 inside). Rules are a
+    small dimension, broadcast after a size check; the aggregation combines partially.
+    """
+    rules = bounded_broadcast(
+        spoilage_reference.select("commodity_type", "ideal_temp_min_c", "ideal_temp_max_c")
+    )
+    t, lo, hi = F.col("temperature_c"), F.col("ideal_temp_min_c"), F.col("ideal_temp_max_c")
+    inside = (t >= lo) & (t <= hi)
+    excess = F.greatest(F.lit(0.0), t - hi) + F.greatest(F.lit(0.0), lo - t)
+    return (
+        raw.where(F.col("timestamp").isNotNull() & t.isNotNull())
+        .join(rules, "commodity_type", "inner")
+        .withColumn("day", utc_date(F.col("timestamp")))
+        .groupBy("commodity_type", "day")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(inside).alias("in_band"),
+            F.avg(excess).alias("mean_excess_c"),
+        )
+        .withColumn("compliance", F.col("in_band") / F.col("readings"))
+        .select("commodity_type", "day", "readings", "in_band", "compliance", "mean_excess_c")
+    )
+
+
+BAND_COMPLIANCE_DAILY_SQL = """
+SELECT r.commodity_type, CAST(timezone('UTC', r.timestamp) AS DATE) AS day,
+       count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE r.temperature_c >= s.ideal_temp_min_c
+                          AND r.temperature_c <= s.ideal_temp_max_c)::BIGINT AS in_band,
+       count(*) FILTER (WHERE r.temperature_c >= s.ideal_temp_min_c
+                          AND r.temperature_c <= s.ideal_temp_max_c)::DOUBLE / count(*) AS compliance,
+       avg(coalesce(greatest(0::DOUBLE, r.temperature_c - s.ideal_temp_max_c), 0)
+           + coalesce(greatest(0::DOUBLE, s.ideal_temp_min_c - r.temperature_c), 0)) AS mean_excess_c
+FROM raw_readings r JOIN spoilage_reference s ON s.commodity_type = r.commodity_type
+WHERE r.timestamp IS NOT NULL AND r.temperature_c IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -79,6 +79,10 @@ def container_hourly_conditions(spark: SparkSession, d: str) -> DataFrame:
     return marts.container_hourly_conditions(_raw(spark, d))
 
 
+def band_compliance_daily(spark: SparkSession, d: str) -> DataFrame:
+    return marts.band_compliance_daily(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
+
+
 def city_price_spread(spark: SparkSession, d: str) -> DataFrame:
     return marts.city_price_spread(read_table(spark, d, "city_prices"))
 

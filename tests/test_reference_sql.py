@@ -15,6 +15,7 @@ CASES = [
     (q.sensor_pricing, marts.SENSOR_PRICING_SQL),
     (q.commodity_daily_conditions, marts.COMMODITY_DAILY_CONDITIONS_SQL),
     (q.container_hourly_conditions, marts.CONTAINER_HOURLY_CONDITIONS_SQL),
+    (q.band_compliance_daily, marts.BAND_COMPLIANCE_DAILY_SQL),
     (q.city_price_spread, marts.CITY_PRICE_SPREAD_SQL),
     (q.price_lists, marts.PRICE_LISTS_SQL),
     (q.source_tests, quality.SOURCE_TESTS_SQL),
