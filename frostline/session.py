@@ -68,5 +68,9 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise a DataFrame reliably (checkpoint to the shared folder) to cut its lineage."""
+    """Materialise a DataFrame reliably (checkpoint to the shared folder) to cut its lineage.
+
+    The checkpoint survives the loss of executors, unlike a local checkpoint or a cache.
+    """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
