@@ -323,7 +323,7 @@ def arbitrage_by_commodity(recs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
+# Expected-result SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
 # DataFrame jobs above with these statements.
 
 

@@ -305,7 +305,7 @@ def temperature_rolling_mean(raw: DataFrame, window_hours: float = 1.0) -> DataF
     )
 
 
-# Reference SQL (DuckDB dialect) stating each result over the stored tables with plain windows
+# Expected-result SQL (DuckDB dialect) stating each result over the stored tables with plain windows
 # over whole containers; tests compare the bucketed jobs above with these statements.
 
 _HOURS = "::DOUBLE / 3600000000::DOUBLE"

@@ -146,7 +146,7 @@ def heavy_hitter_containers(raw: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the exact percentiles: the interpolation written out over
+# Expected-result SQL (DuckDB dialect) for the exact percentiles: the interpolation written out over
 # row numbers; tests compare :func:`exact_temperature_percentiles` with it.
 
 EXACT_TEMPERATURE_PERCENTILES_SQL = """

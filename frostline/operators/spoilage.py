@@ -147,7 +147,7 @@ def top_at_risk_containers(spoilage: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
+# Expected-result SQL (DuckDB dialect) stating each result over the stored tables; tests compare the
 # DataFrame jobs above with these statements. DuckDB's greatest/least skip NULL operands, so the
 # statements guard them explicitly, and round through decimal text to round half away from zero
 # on the shortest decimal form.

@@ -154,7 +154,7 @@ def container_state(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating the container state over the stored tables; tests
+# Expected-result SQL (DuckDB dialect) stating the container state over the stored tables; tests
 # compare :func:`container_state` with it.
 
 CONTAINER_STATE_SQL = """

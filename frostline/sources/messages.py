@@ -280,7 +280,7 @@ def topic_mirror_records(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the resend report; decoding plays no part in it.
+# Expected-result SQL (DuckDB dialect) for the resend report; decoding plays no part in it.
 
 RESENT_MESSAGES_SQL = """
 SELECT value, count(*)::BIGINT AS copies, min(published_at) AS first_published_at,

@@ -1,4 +1,4 @@
-"""Every query with a reference statement equals it, on sf0.01 and on the odd tables."""
+"""Every query with an expected-result statement equals it, on sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -57,7 +57,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     problems = diff(job(spark, tables), duckdb_for(tables), sql, rel=1e-6, abs_=1e-6)
     assert not problems, "\n".join(problems)
