@@ -10,8 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import arbitrage, marts, quality, sequences, sketches, spoilage, state
+from frostline.operators import (
+    arbitrage,
+    learning,
+    marts,
+    merge,
+    quality,
+    replay,
+    sequences,
+    sketches,
+    spoilage,
+    state,
+)
 from frostline.operators.joins import spread_for_cpu
+from frostline.plans import incremental, jobs
 from frostline.session import work_path
 from frostline.sources import csv_lines, files, messages
 from frostline.sources.tables import read_table
@@ -318,9 +330,7 @@ def deduplicated_readings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unified_readings(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.operators.merge import unify_readings
-
-    return unify_readings(
+    return merge.unify_readings(
         {
             "raw": _raw(spark, d),
             "topic": messages.accepted_readings(_decoded(spark, d), with_position=False),
@@ -333,16 +343,12 @@ def unified_readings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mart_build(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.plans import jobs
-
     return jobs.mart_build(
         spark, _raw(spark, d), read_table(spark, d, "commodity_prices"), work_path(spark, "marts")
     )
 
 
 def _refresh_spoilage(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
-    from frostline.plans import jobs
-
     spoilage_path = work_path(spark, "time_to_spoilage")
     table = jobs.spoilage_refresh(
         spark,
@@ -359,8 +365,6 @@ def spoilage_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def arbitrage_refresh(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.plans import jobs
-
     _, spoilage_path = _refresh_spoilage(spark, d)
     return jobs.arbitrage_refresh(
         spark,
@@ -372,8 +376,6 @@ def arbitrage_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.plans import incremental
-
     root = work_path(spark, "container_history_store")
     for batch_id, batch in incremental.weekly_batches(_raw(spark, d)):
         incremental.merge_history_batch(spark, root, batch_id, batch)
@@ -381,8 +383,6 @@ def incremental_mart_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def container_state_upsert(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.plans import incremental
-
     root = work_path(spark, "container_state_store")
     # Newest week first: later batches then carry older readings, as late landings do.
     for batch_id, batch in reversed(incremental.weekly_batches(_raw(spark, d))):
@@ -391,29 +391,21 @@ def container_state_upsert(spark: SparkSession, d: str) -> DataFrame:
 
 
 def spoilage_as_of_daily(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.operators.replay import spoilage_as_of_daily as replay
-
-    return replay(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
+    return replay.spoilage_as_of_daily(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
 
 
 # Models ------------------------------------------------------------------------------------
 
 
 def lane_clustering(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.operators.learning import lane_clustering as cluster
-
-    return cluster(state.container_state(_raw(spark, d)))
+    return learning.lane_clustering(state.container_state(_raw(spark, d)))
 
 
 def anomaly_flag_model(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.operators.learning import anomaly_flag_model as model
-
-    return model(
+    return learning.anomaly_flag_model(
         _raw(spark, d), read_table(spark, d, "spoilage_reference"), work_path(spark, "anomaly_model")
     )
 
 
 def temperature_forecast(spark: SparkSession, d: str) -> DataFrame:
-    from frostline.operators.learning import temperature_forecast as forecast
-
-    return forecast(_raw(spark, d))
+    return learning.temperature_forecast(_raw(spark, d))

@@ -38,7 +38,7 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
-        return int(v.timestamp() * 1_000_000) // 1 if False else round(v.timestamp() * 1_000_000)
+        return round(v.timestamp() * 1_000_000)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):

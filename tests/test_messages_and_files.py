@@ -31,7 +31,8 @@ def test_decode_both_encodings(spark):
     out = {r.topic_offset: r for r in messages.decode_messages(_records(spark, [FILE_STYLE, TRIAL_STYLE])).collect()}
     a, b = out[0], out[1]
     assert a.status == b.status == "accepted"
-    assert a.timestamp == dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).astimezone().replace(tzinfo=None) or a.timestamp
+    assert a.timestamp.timestamp() == dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp()
+    assert b.timestamp.timestamp() == dt.datetime(2024, 1, 1, 8, 0, 2, tzinfo=dt.timezone.utc).timestamp()
     assert (a.container_id, a.temperature_c, a.gps_lon, a.anomaly) == ("TEST0000001", 3.25, 20.25, False)
     assert (b.gps_lon, b.reading_id, b.anomaly, b.humidity_pct) == (None, "123456", True, 82.0)
 
