@@ -34,19 +34,22 @@ class VersionedTable:
         except Exception:
             return None
 
-    def applied(self, batch_id: str) -> bool:
-        """Whether ``batch_id`` was already merged (a filtered count over the batch log)."""
+    def _status(self, batch_id: str) -> tuple[bool, int]:
+        """(batch already logged, current version) in one pass over the small batch log."""
         log = self._log()
         if log is None:
-            return False
-        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+            return False, 0
+        row = log.agg(
+            F.max(F.col("batch_id") == batch_id).alias("seen"), F.max("version").alias("v")
+        ).first()
+        return bool(row.seen), int(row.v or 0)
+
+    def applied(self, batch_id: str) -> bool:
+        """Whether ``batch_id`` was already merged."""
+        return self._status(batch_id)[0]
 
     def current_version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        v = log.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        return self._status("")[1]
 
     def version_path(self, version: int) -> str:
         return os.path.join(self.root, f"v{version:06d}")
@@ -57,9 +60,10 @@ class VersionedTable:
 
     def commit(self, batch_id: str, new_state: DataFrame) -> bool:
         """Store ``new_state`` as the next version and log ``batch_id``; skip a logged batch."""
-        if self.applied(batch_id):
+        seen, current = self._status(batch_id)
+        if seen:
             return False
-        v = self.current_version() + 1
+        v = current + 1
         new_state.write.mode("overwrite").parquet(self.version_path(v))
         entry = self.spark.createDataFrame([(batch_id, v)], "batch_id string, version int")
         entry.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(
