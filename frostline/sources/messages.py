@@ -33,8 +33,8 @@ STATUS_ACCEPTED = "accepted"
 DECODED_COLUMNS = ["topic_partition", "topic_offset", "status", "field", *READING_COLUMNS]
 
 
-def _typed_field(name: str, node: Column, kind: Column, zone: str):
-    """(value, ok) for one key: ``ok`` is false when a present, non-null value has a bad type."""
+def _typed_field(name: str, node: Column, kind: Column, zone: str) -> Column:
+    """The typed value of one key; NULL when absent, JSON null, or of a type the key rejects."""
     is_null = kind == "VOID"
     is_string = kind == "STRING"
     is_integer = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$")
@@ -58,8 +58,7 @@ def _typed_field(name: str, node: Column, kind: Column, zone: str):
         )
     else:
         raise ValueError(name)
-    ok = node.isNull() | is_null | value.isNotNull()
-    return value, ok
+    return value
 
 
 def _first_name(flags) -> Column:
@@ -90,24 +89,32 @@ def decode_messages(
     )
     trimmed = F.trim(F.col("_text"))
     parsed = F.when(F.col("_utf8"), F.try_parse_json(F.col("_text")))
-    is_object = (
-        F.col("_utf8")
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.json_object_keys(F.col("_text")).isNotNull()
-    )
+    # Text that parses as JSON and is wrapped in braces is an object; the closing brace also
+    # rejects trailing text after a complete object, which the parser would ignore.
+    is_object = F.col("_utf8") & trimmed.startswith("{") & trimmed.endswith("}")
     stage = stage.withColumns({"_v": parsed, "_obj": is_object})
     nodes = {c: F.try_variant_get(F.col("_v"), f"$.{c}", "variant") for c in READING_COLUMNS}
     stage = stage.withColumns({f"_n_{c}": node for c, node in nodes.items()})
     stage = stage.withColumns(
         {f"_k_{c}": F.schema_of_variant(F.col(f"_n_{c}")) for c in READING_COLUMNS}
     )
-    values, oks = {}, {}
-    for c in READING_COLUMNS:
-        values[c], oks[c] = _typed_field(c, F.col(f"_n_{c}"), F.col(f"_k_{c}"), zone)
-    stage = stage.withColumns({f"_val_{c}": v for c, v in values.items()})
+    stage = stage.withColumns(
+        {
+            f"_val_{c}": _typed_field(c, F.col(f"_n_{c}"), F.col(f"_k_{c}"), zone)
+            for c in READING_COLUMNS
+        }
+    )
     missing = [(c, F.col(f"_n_{c}").isNull()) for c in READING_COLUMNS if c in required_keys]
-    bad = [(c, ~oks[c]) for c in READING_COLUMNS]
+    # A present, non-null value whose typed value came out NULL has a type the key rejects.
+    bad = [
+        (
+            c,
+            F.col(f"_n_{c}").isNotNull()
+            & (F.col(f"_k_{c}") != "VOID")
+            & F.col(f"_val_{c}").isNull(),
+        )
+        for c in READING_COLUMNS
+    ]
     first_missing = _first_name(missing)
     first_bad = _first_name(bad)
     status = (
