@@ -126,32 +126,27 @@ def candidate_markets(
 def market_economics(candidates: DataFrame) -> DataFrame:
     """Transit time, spoilage on arrival, yield, revenue, transport cost and profit per pair.
 
-    Uses the published (rounded) spoilage and shelf life; nothing here is rounded.
+    Uses the published (rounded) spoilage and shelf life; nothing here is rounded. The steps
+    are composed as expressions and added in one projection.
     """
     transit = F.try_divide(F.col("distance_km"), F.col("avg_transport_speed_kmh"))
     projected = strict_least(
         F.lit(100.0),
         F.col("spoilage_pct")
-        + F.try_divide(F.lit(100.0) * F.col("transit_hours"), F.col("remaining_shelf_life_hours")),
+        + F.try_divide(F.lit(100.0) * transit, F.col("remaining_shelf_life_hours")),
     )
-    yield_ = strict_greatest(
-        F.lit(0.0), F.lit(1.0) - F.col("projected_spoilage_pct_at_arrival") / F.lit(100.0)
-    )
-    return (
-        candidates.withColumn("transit_hours", transit)
-        .withColumn("projected_spoilage_pct_at_arrival", projected)
-        .withColumn("effective_yield", yield_)
-        .withColumn(
-            "transport_cost",
-            F.col("distance_km")
-            * F.col("transport_cost_per_unit_per_km")
-            * F.col("quantity_units"),
-        )
-        .withColumn(
-            "revenue",
-            F.col("price_per_unit") * F.col("effective_yield") * F.col("quantity_units"),
-        )
-        .withColumn("profit", F.col("revenue") - F.col("transport_cost"))
+    yield_ = strict_greatest(F.lit(0.0), F.lit(1.0) - projected / F.lit(100.0))
+    cost = F.col("distance_km") * F.col("transport_cost_per_unit_per_km") * F.col("quantity_units")
+    revenue = F.col("price_per_unit") * yield_ * F.col("quantity_units")
+    return candidates.withColumns(
+        {
+            "transit_hours": transit,
+            "projected_spoilage_pct_at_arrival": projected,
+            "effective_yield": yield_,
+            "transport_cost": cost,
+            "revenue": revenue,
+            "profit": revenue - cost,
+        }
     )
 
 
@@ -252,15 +247,17 @@ def best_with_baselines(economics: DataFrame) -> DataFrame:
     origin = F.when(
         F.col("market_id") == F.col("origin_market_id"), F.struct(F.col("profit").alias("p"))
     )
-    ranked = economics.withColumn("profit_rank", F.row_number().over(_rank_window())).withColumn(
-        "_origins", F.collect_list(origin).over(everything)
-    )
-    return (
-        ranked.where(F.col("profit_rank") == 1)
-        .withColumn("_origin", F.explode_outer("_origins"))
-        .withColumn("origin_sell_now_profit", F.col("_origin.p"))
-        .drop("profit_rank", "_origins", "_origin")
+    ranked = economics.withColumns(
+        {
+            "profit_rank": F.row_number().over(_rank_window()),
+            "_origins": F.collect_list(origin).over(everything),
+        }
     )
+    best = ranked.where(F.col("profit_rank") == 1)
+    return best.select(
+        *[c for c in economics.columns],
+        F.explode_outer("_origins").alias("_origin"),
+    ).select(*economics.columns, F.col("_origin.p").alias("origin_sell_now_profit"))
 
 
 def spoilage_arbitrage(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame) -> DataFrame:

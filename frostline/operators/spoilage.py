@@ -100,16 +100,16 @@ def score_spoilage(with_dev: DataFrame) -> DataFrame:
         + F.col("avg_temp_deviation_c") * F.col("temp_spoilage_rate_per_degree")
         + F.col("avg_humidity_deviation_pct") * F.col("humidity_spoilage_rate_per_pct")
     )
-    life = F.try_divide(F.col("base_shelf_life_hours"), F.col("degradation_factor"))
-    raw_pct = F.round(F.try_divide(F.lit(100.0) * F.col("hours_elapsed"), F.col("_life")), 2)
-    return (
-        with_dev.withColumn("degradation_factor", factor)
-        .withColumn("_life", life)
-        .withColumn(
-            "spoilage_pct", F.coalesce(strict_least(F.lit(100.0), raw_pct), F.lit(0.0))
-        )
-        .withColumn("remaining_shelf_life_hours", F.round(F.col("_life"), 1))
-        .withColumn("risk_level", risk_level_col(F.col("spoilage_pct")))
+    life = F.try_divide(F.col("base_shelf_life_hours"), factor)
+    raw_pct = F.round(F.try_divide(F.lit(100.0) * F.col("hours_elapsed"), life), 2)
+    pct = F.coalesce(strict_least(F.lit(100.0), raw_pct), F.lit(0.0))
+    return with_dev.withColumns(
+        {
+            "degradation_factor": factor,
+            "remaining_shelf_life_hours": F.round(life, 1),
+            "spoilage_pct": pct,
+            "risk_level": risk_level_col(pct),
+        }
     )
 
 
