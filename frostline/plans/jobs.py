@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from frostline.operators import arbitrage, marts, quality, spoilage, state
 from frostline.operators.merge import rows_not_in
 from frostline.schemas import READING_COLUMNS
-from frostline.session import cut_lineage
+from frostline.session import cut_lineage, work_path
 from frostline.streaming.ingest import IngestPaths, await_all, start_topic_ingest
 
 RELATION_KINDS = [
@@ -197,3 +197,62 @@ def nightly_refresh(
     return spark.createDataFrame(
         results, "stage_order int, stage string, status string, rows_written bigint"
     )
+
+
+def range_validation(
+    spark: SparkSession, raw: DataFrame, quarantine_path: str, clean_path: str, **limits
+) -> DataFrame:
+    """Write readings failing a physical-range check to quarantine and the rest to a clean table.
+
+    The checks are evaluated once; both tables are written from that one pass (the checked rows
+    are stored in quarantine, then the clean table is the passing rows). Returns the quarantine.
+    """
+    checked = quality.range_checked(raw, **limits)
+    quality.quarantined(checked).write.mode("overwrite").parquet(quarantine_path)
+    quality.range_clean(checked).write.mode("overwrite").parquet(clean_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def csv_ingest(
+    spark: SparkSession, lines: DataFrame, raw_path: str, reject_path: str, zone: str = "UTC"
+) -> DataFrame:
+    """Parse export lines; append accepted readings to the raw table and rejects to a reject table.
+
+    Parsed lines are written once to a new folder below the work folder, and both outputs are
+    cut from it, so lines are parsed a single time. Returns every parsed line with its status.
+    """
+    from frostline.sources import csv_lines
+
+    parsed_path = work_path(spark, "csv_parsed")
+    csv_lines.parse_csv_lines(lines, zone).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    csv_lines.accepted_csv_readings(parsed, with_position=False).write.mode("append").parquet(raw_path)
+    csv_lines.rejected_csv_lines(parsed, lines).write.mode("overwrite").parquet(reject_path)
+    return parsed
+
+
+def publish_price_lists(
+    spark: SparkSession, commodity_prices: DataFrame, city_prices: DataFrame, out_root: str
+) -> DataFrame:
+    """Publish the two price lists as dimension tables (and views) and return the long listing."""
+    from frostline.sources import files
+
+    for name, df in (("commodity_prices", commodity_prices), ("city_prices", city_prices)):
+        path = os.path.join(out_root, name)
+        df.write.mode("overwrite").parquet(path)
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return files.price_listing(spark.table("commodity_prices"), spark.table("city_prices"))
+
+
+def publish_to_topic_folder(spark: SparkSession, readings: DataFrame, topic_path: str) -> DataFrame:
+    """Append readings as unkeyed JSON records to a folder in the topic record layout.
+
+    Each Spark partition becomes a topic partition with offsets from 0; this is the file
+    counterpart of :func:`frostline.sources.messages.publish_readings`, and streaming ingest
+    reads it back through :func:`frostline.streaming.sources.topic_mirror_stream`.
+    """
+    from frostline.sources import messages
+
+    records = messages.topic_records(readings)
+    messages.topic_mirror_records(records.select("value")).write.mode("append").parquet(topic_path)
+    return spark.read.parquet(topic_path)

@@ -9,6 +9,7 @@ tables) put their output in a fresh folder below the session's work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline.operators import (
     arbitrage,
@@ -100,8 +101,11 @@ def city_price_spread(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_lists(spark: SparkSession, d: str) -> DataFrame:
-    return files.price_listing(
-        read_table(spark, d, "commodity_prices"), read_table(spark, d, "city_prices")
+    return jobs.publish_price_lists(
+        spark,
+        read_table(spark, d, "commodity_prices"),
+        read_table(spark, d, "city_prices"),
+        work_path(spark, "dimensions"),
     )
 
 
@@ -125,7 +129,8 @@ def exact_duplicate_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def range_validation(spark: SparkSession, d: str) -> DataFrame:
-    return quality.quarantined(quality.range_checked(_raw(spark, d)))
+    root = work_path(spark, "range_validation")
+    return jobs.range_validation(spark, _raw(spark, d), f"{root}/quarantine", f"{root}/clean")
 
 
 def dimension_key_check(spark: SparkSession, d: str) -> DataFrame:
@@ -292,11 +297,17 @@ def message_encode(spark: SparkSession, d: str) -> DataFrame:
 
 
 def message_publish(spark: SparkSession, d: str) -> DataFrame:
-    return messages.topic_records(_raw(spark, d))
+    topic = work_path(spark, "published_topic")
+    return jobs.publish_to_topic_folder(spark, _raw(spark, d), topic).select(
+        F.lit(None).cast("binary").alias("key"), "value"
+    )
 
 
 def csv_reading_ingest(spark: SparkSession, d: str) -> DataFrame:
-    return _csv_parsed(spark, d).select(*csv_lines.PARSED_COLUMNS)
+    root = work_path(spark, "csv_ingest")
+    lines = spread_for_cpu(read_table(spark, d, "sensor_csv_lines"))
+    parsed = jobs.csv_ingest(spark, lines, f"{root}/raw", f"{root}/rejects")
+    return parsed.select(*csv_lines.PARSED_COLUMNS)
 
 
 # File round trips --------------------------------------------------------------------------

@@ -281,7 +281,7 @@ def topic_mirror_records(records: DataFrame) -> DataFrame:
     mono = F.monotonically_increasing_id()
     return records.select(
         F.spark_partition_id().alias("topic_partition"),
-        F.bitwise_and(mono, F.lit((1 << 33) - 1)).alias("topic_offset"),
+        mono.bitwiseAND(F.lit((1 << 33) - 1)).alias("topic_offset"),
         F.current_timestamp().alias("published_at"),
         "value",
     )

@@ -137,3 +137,29 @@ def test_spoilage_as_of_daily_matches_recompute(spark, sf001):
         g = got.select("container_id", "commodity_type", *rounded, "spoilage_pct", "risk_level")
         w = want.select("container_id", "commodity_type", *rounded, "spoilage_pct", "risk_level")
         assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
+
+
+def test_published_records_ingest_back_to_the_readings(spark, odd):
+    raw = read_table(spark, odd, "raw_readings")
+    topic = work_path(spark, "topic")
+    published = jobs.publish_to_topic_folder(spark, raw, topic)
+    assert published.count() == raw.count()
+    root = work_path(spark, "ingest_published")
+    paths = ingest.IngestPaths(f"{root}/raw", f"{root}/rej", f"{root}/cp")
+    ingest.await_all(ingest.start_topic_ingest(topic_mirror_stream(spark, topic), paths))
+    landed = ingest.read_landed_readings(spark, paths.raw).select(*READING_COLUMNS)
+    assert landed.exceptAll(raw).count() == 0 and raw.exceptAll(landed).count() == 0
+
+
+def test_range_validation_and_csv_ingest_write_both_tables(spark, sf001):
+    raw = read_table(spark, sf001, "raw_readings")
+    root = work_path(spark, "range")
+    quarantine = jobs.range_validation(spark, raw, f"{root}/q", f"{root}/c")
+    clean = spark.read.parquet(f"{root}/c")
+    assert quarantine.count() + clean.count() == raw.count()
+    lines = read_table(spark, sf001, "sensor_csv_lines")
+    root = work_path(spark, "csv")
+    parsed = jobs.csv_ingest(spark, lines, f"{root}/raw", f"{root}/rej")
+    accepted = parsed.where("status = 'accepted'").count()
+    assert spark.read.parquet(f"{root}/raw").count() == accepted
+    assert spark.read.parquet(f"{root}/rej").count() == parsed.count() - accepted
