@@ -58,7 +58,10 @@ def test_dedup_stream_keeps_one_copy_per_payload(spark, sf001):
 def test_live_container_state_equals_batch(spark, sf001):
     folder = _mirror(spark, sf001)
     root = work_path(spark, "live_state")
-    live.start_container_state(spark, topic_mirror_stream(spark, folder, 1), f"{root}/t", f"{root}/cp").awaitTermination()
+    for _ in range(2):  # the restart on the same checkpoint must not count anything twice
+        live.start_container_state(
+            spark, topic_mirror_stream(spark, folder, 1), f"{root}/t", f"{root}/cp"
+        ).awaitTermination()
     got = live.read_container_state(spark, f"{root}/t")
     want = state.container_state(_batch_accepted(spark, sf001))
     cols = ["container_id", "commodity_type", "first_reading_ts", "latest_reading_ts", "current_temperature_c", "total_valid_readings", "anomaly_reading_count", "max_temperature_c"]
@@ -69,7 +72,10 @@ def test_live_container_state_equals_batch(spark, sf001):
 def test_live_commodity_summary_equals_batch(spark, sf001):
     folder = _mirror(spark, sf001)
     root = work_path(spark, "live_summary")
-    live.start_commodity_summary(spark, topic_mirror_stream(spark, folder, 1), f"{root}/t", f"{root}/cp").awaitTermination()
+    for _ in range(2):  # restart on the same checkpoint
+        live.start_commodity_summary(
+            spark, topic_mirror_stream(spark, folder, 1), f"{root}/t", f"{root}/cp"
+        ).awaitTermination()
     got = {r.commodity_type: r for r in live.read_commodity_summary(spark, f"{root}/t").collect()}
     want = {r.commodity_type: r for r in marts.commodity_summary(marts.sensor_clean(_batch_accepted(spark, sf001))).collect()}
     assert got.keys() == want.keys()
