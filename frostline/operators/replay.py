@@ -66,3 +66,41 @@ def spoilage_columns(df: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("spoilage_pct"),
         F.lit(None).cast("string").alias("risk_level"),
     )
+
+
+TIER_ORDER = {"Low": 0, "Medium": 1, "High": 2, "Critical": 3}
+
+
+def risk_tier_changes(daily: DataFrame) -> DataFrame:
+    """Days on which a container's risk tier differed from the day before, for escalation alerts.
+
+    ``daily`` is :func:`spoilage_as_of_daily` output. A container's first scored day is not a
+    change; a day without a score (its commodity then had no rule) breaks the comparison. The
+    window per container spans its days only, so it is small whatever the fleet size.
+    """
+    rank = F.create_map(*[x for k, v in TIER_ORDER.items() for x in (F.lit(k), F.lit(v))])
+    days = Window.partitionBy("container_id").orderBy("as_of_date")
+    prev = daily.select(
+        "as_of_date",
+        "container_id",
+        "commodity_type",
+        "spoilage_pct",
+        "risk_level",
+        F.lag("risk_level").over(days).alias("previous_risk_level"),
+        F.lag("as_of_date").over(days).alias("_prev_date"),
+    )
+    changed = prev.where(
+        (F.col("_prev_date") == F.date_sub(F.col("as_of_date"), 1))
+        & (F.col("previous_risk_level") != F.col("risk_level"))
+    )
+    return changed.select(
+        "as_of_date",
+        "container_id",
+        "commodity_type",
+        "previous_risk_level",
+        "risk_level",
+        "spoilage_pct",
+        F.when(rank[F.col("risk_level")] > rank[F.col("previous_risk_level")], "up")
+        .otherwise("down")
+        .alias("direction"),
+    )

@@ -405,6 +405,10 @@ def spoilage_as_of_daily(spark: SparkSession, d: str) -> DataFrame:
     return replay.spoilage_as_of_daily(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
 
 
+def risk_tier_changes(spark: SparkSession, d: str) -> DataFrame:
+    return replay.risk_tier_changes(spoilage_as_of_daily(spark, d))
+
+
 # Models ------------------------------------------------------------------------------------
 
 

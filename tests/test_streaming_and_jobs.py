@@ -169,3 +169,22 @@ def test_range_validation_and_csv_ingest_write_both_tables(spark, sf001):
     accepted = parsed.where("status = 'accepted'").count()
     assert spark.read.parquet(f"{root}/raw").count() == accepted
     assert spark.read.parquet(f"{root}/rej").count() == parsed.count() - accepted
+
+
+def test_risk_tier_changes_brute_force(spark, sf001):
+    from frostline.operators.replay import risk_tier_changes, spoilage_as_of_daily
+
+    daily = spoilage_as_of_daily(read_table(spark, sf001, "raw_readings"), read_table(spark, sf001, "spoilage_reference"))
+    rows = daily.collect()
+    by = {(r.container_id, r.as_of_date): r.risk_level for r in rows}
+    want = sorted(
+        (r.container_id, r.as_of_date, by[(r.container_id, r.as_of_date - dt.timedelta(days=1))], r.risk_level)
+        for r in rows
+        if (r.container_id, r.as_of_date - dt.timedelta(days=1)) in by
+        and by[(r.container_id, r.as_of_date - dt.timedelta(days=1))] != r.risk_level
+    )
+    got = sorted(
+        (r.container_id, r.as_of_date, r.previous_risk_level, r.risk_level)
+        for r in risk_tier_changes(daily).collect()
+    )
+    assert got == want and got
