@@ -26,8 +26,3 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(
         F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
     )
-
-
-def utc_day_start(day: Column) -> Column:
-    """Midnight UTC at the start of a date."""
-    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))

@@ -25,10 +25,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_parquet_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet folder holding one of the declared relations."""
-    schema = TABLE_SCHEMAS[name]
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -154,3 +154,17 @@ def test_haversine_examples(spark):
     df = spark.createDataFrame([(0.0, 179.5, 0.0, -179.5), (0.0, 0.0, 0.0, 180.0), (0.0, None, 1.0, 1.0)], "a double, b double, c double, d double")
     got = [r[0] for r in df.select(F.round(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")), 1)).collect()]
     assert got == [111.2, 20015.1, None]
+
+
+def test_join_form_of_the_recommendation_agrees(spark, sf001):
+    from frostline.sources.tables import read_table
+
+    scores = spoilage.time_to_spoilage(
+        state.container_state(read_table(spark, sf001, "raw_readings")),
+        read_table(spark, sf001, "spoilage_reference"),
+    )
+    meta, markets = read_table(spark, sf001, "container_metadata"), read_table(spark, sf001, "market_price_data")
+    econ = arbitrage.market_economics(arbitrage.candidate_markets(scores, meta, markets))
+    joined = arbitrage.recommend(arbitrage.top_ranked(econ), arbitrage.origin_baseline(econ))
+    one_pass = arbitrage.spoilage_arbitrage(scores, meta, markets)
+    assert joined.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(joined).count() == 0

@@ -112,6 +112,9 @@ def test_mart_build_twice_gives_same_tables(spark, sf001):
     assert first == second
     assert first["stg_sensor_data"] == raw.count()
     assert first["mart_sensor_pricing"] == marts.sensor_pricing(marts.sensor_clean(raw), prices).count()
+    stored = jobs.read_mart(spark, root, "mart_commodity_summary")
+    want = marts.commodity_summary(marts.sensor_clean(raw))
+    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
 
 
 def test_merge_into_raw_is_idempotent(spark, sf001):
