@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.timecols import MICROS_PER_HOUR, utc_hour_start
 from frostline.operators.joins import bounded_broadcast
+from frostline.operators.quality import DEFAULT_TEMPERATURE_LIMITS_C
 
 # Lane clustering ----------------------------------------------------------------------------
 
@@ -213,61 +214,55 @@ def anomaly_flag_model(
 # Temperature forecast -----------------------------------------------------------------------
 
 FORECAST_HOURS = 24
-HISTORY_HOURS = 48
 LEVEL_HOURS = 6
-TREND_DAMPING = 0.9
+# Share of the recent departure from the long-run level kept per forecast hour.
+REVERSION = 0.8
 
 
 def temperature_forecast(
-    readings: DataFrame,
-    horizon_hours: int = FORECAST_HOURS,
-    history_hours: int = HISTORY_HOURS,
+    readings: DataFrame, horizon_hours: int = FORECAST_HOURS, reversion: float = REVERSION
 ) -> DataFrame:
     """Hourly mean temperature of each container for the next ``horizon_hours`` hours.
 
-    From the container's hourly means over its last ``history_hours`` hours of data: the level is
-    the mean of the last few hours and the trend is the least-squares slope, damped per step.
-    Everything is aggregates per container, so the job is one pass plus a small join.
+    Reefer temperatures hold a set point with noise and spells away from it, so the forecast
+    starts at the container's recent level (mean of its last few hourly means) and reverts
+    geometrically to its long-run level (mean of all its hourly means). Sentinel and
+    impossible temperatures (outside the range check's limits) are left out. Both levels are
+    aggregates per container, so the job is one pass over the readings plus a small join.
     """
+    t_lo, t_hi = DEFAULT_TEMPERATURE_LIMITS_C
     hourly = (
         readings.where(
             F.col("container_id").isNotNull()
             & F.col("timestamp").isNotNull()
-            & F.col("temperature_c").isNotNull()
+            & F.col("temperature_c").between(t_lo, t_hi)
         )
         .withColumn("hour_start", utc_hour_start(F.col("timestamp")))
         .groupBy("container_id", "hour_start")
         .agg(F.avg("temperature_c").alias("t"))
     )
     last = hourly.groupBy("container_id").agg(F.max("hour_start").alias("last_hour"))
-    x = (F.unix_micros("hour_start") - F.unix_micros("last_hour")) / F.lit(float(MICROS_PER_HOUR))
-    recent = (
+    age = (F.unix_micros("last_hour") - F.unix_micros("hour_start")) / F.lit(float(MICROS_PER_HOUR))
+    levels = (
         hourly.join(last, "container_id")
-        .withColumn("x", x)
-        .where(F.col("x") > F.lit(-float(history_hours)))
-    )
-    fit = recent.groupBy("container_id", "last_hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("t").alias("sy"),
-        F.sum(F.col("x") * F.col("t")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.avg(F.when(F.col("x") > F.lit(-float(LEVEL_HOURS)), F.col("t"))).alias("level"),
+        .groupBy("container_id", "last_hour")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("t").alias("long_run"),
+            F.avg(F.when(age < F.lit(float(LEVEL_HOURS)), F.col("t"))).alias("recent"),
+        )
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom > 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("horizon_hours")
-    out = fit.select("container_id", "last_hour", "n", "level", "slope", steps)
-    damped = (F.lit(TREND_DAMPING) * (1 - F.pow(F.lit(TREND_DAMPING), F.col("horizon_hours")))) / F.lit(
-        1 - TREND_DAMPING
-    )
+    out = levels.select("container_id", "last_hour", "n", "long_run", "recent", steps)
+    keep = F.pow(F.lit(reversion), F.col("horizon_hours"))
     return out.select(
         "container_id",
         F.timestamp_micros(
             F.unix_micros("last_hour") + F.col("horizon_hours").cast("long") * F.lit(MICROS_PER_HOUR)
         ).alias("forecast_hour"),
         F.col("horizon_hours").cast("int").alias("horizon_hours"),
-        (F.col("level") + F.col("slope") * damped).alias("forecast_temperature_c"),
+        (F.col("long_run") + (F.col("recent") - F.col("long_run")) * keep).alias(
+            "forecast_temperature_c"
+        ),
         F.col("n").alias("history_hours_used"),
     )

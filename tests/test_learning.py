@@ -62,6 +62,46 @@ def test_anomaly_model_quality(spark, sf001):
 def test_forecast_shape(spark, sf001):
     raw = read_table(spark, sf001, "raw_readings")
     fc = learning.temperature_forecast(raw)
-    n = raw.where("container_id is not null and timestamp is not null and temperature_c is not null").select("container_id").distinct().count()
+    n = raw.where("container_id is not null and timestamp is not null and temperature_c between -60 and 80").select("container_id").distinct().count()
     assert fc.count() == 24 * n
     assert fc.where("forecast_temperature_c is null").count() == 0
+
+
+def test_forecast_beats_last_value_on_held_out_day(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from frostline.functions.timecols import utc_hour_start
+
+    raw = read_table(spark, sf001, "raw_readings").where(
+        "container_id is not null and timestamp is not null and temperature_c between -60 and 80"
+    )
+    last = raw.groupBy("container_id").agg(F.max("timestamp").alias("last_ts"))
+    cut = F.col("last_ts") - F.expr("INTERVAL 24 HOURS")
+    rows = raw.join(last, "container_id")
+    history = rows.where(F.col("timestamp") <= cut).drop("last_ts")
+    actual = (
+        rows.where(F.col("timestamp") > cut)
+        .groupBy("container_id", utc_hour_start(F.col("timestamp")).alias("forecast_hour"))
+        .agg(F.avg("temperature_c").alias("actual"))
+    )
+    naive = history.groupBy("container_id").agg(F.max_by("temperature_c", "timestamp").alias("naive"))
+    scored = learning.temperature_forecast(history).join(actual, ["container_id", "forecast_hour"]).join(naive, "container_id")
+    err = scored.agg(
+        F.avg(F.abs(F.col("forecast_temperature_c") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive"),
+    ).first()
+    assert err.model < err.naive
+
+
+def test_anomaly_model_on_held_out_readings(spark, sf001):
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, sf001, "raw_readings")
+    feats = learning.anomaly_features(raw, read_table(spark, sf001, "spoilage_reference"))
+    fold = F.abs(F.hash("container_id", "timestamp", "reading_id", "temperature_c")) % 10
+    train, test = feats.where(fold < 7), feats.where((fold >= 7) & F.col("anomaly").isNotNull())
+    model = learning.fit_anomaly_model(train)
+    scored = model.transform(test).select(
+        F.element_at(learning.vector_to_array(F.col("probability")), 2).alias("s"), "anomaly"
+    )
+    assert _auc([(r.s, r.anomaly) for r in scored.collect()]) >= 0.68
