@@ -255,7 +255,7 @@ def best_with_baselines(economics: DataFrame) -> DataFrame:
     )
     best = ranked.where(F.col("profit_rank") == 1)
     return best.select(
-        *[c for c in economics.columns],
+        *economics.columns,
         F.explode_outer("_origins").alias("_origin"),
     ).select(*economics.columns, F.col("_origin.p").alias("origin_sell_now_profit"))
 
