@@ -77,14 +77,16 @@ def _buckets(key: str):
     return Window.partitionBy(key).orderBy("_bucket")
 
 
-def sensor_silence_gaps(raw: DataFrame, gap_hours: float = DEFAULT_SILENCE_HOURS) -> DataFrame:
+def sensor_silence_gaps(
+    raw: DataFrame, gap_hours: float = DEFAULT_SILENCE_HOURS, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
     """Periods longer than ``gap_hours`` between consecutive distinct reading times of a container."""
     times = (
         raw.where(F.col("container_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("container_id", "timestamp")
         .distinct()
     )
-    paired = with_previous(times, "container_id", [("ts", F.col("timestamp"))], [])
+    paired = with_previous(times, "container_id", [("ts", F.col("timestamp"))], [], bucket_micros)
     gap = hours_between(F.col("_prev.ts"), F.col("timestamp"))
     return (
         paired.where(F.col("_prev").isNotNull())
@@ -129,9 +131,9 @@ def fix_pairs(raw: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame
     )
 
 
-def container_track_distance(raw: DataFrame) -> DataFrame:
+def container_track_distance(raw: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Fixes, time span and great-circle distance travelled along each container's track."""
-    pairs = fix_pairs(raw)
+    pairs = fix_pairs(raw, bucket_micros)
     return pairs.groupBy("container_id").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.min("timestamp").alias("first_ts"),
@@ -140,9 +142,11 @@ def container_track_distance(raw: DataFrame) -> DataFrame:
     )
 
 
-def gps_jump_outliers(raw: DataFrame, max_speed_kmh: float = DEFAULT_MAX_SPEED_KMH) -> DataFrame:
+def gps_jump_outliers(
+    raw: DataFrame, max_speed_kmh: float = DEFAULT_MAX_SPEED_KMH, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
     """Consecutive fixes whose implied speed is impossible (or that jump at the same instant)."""
-    pairs = fix_pairs(raw).where(F.col("_prev").isNotNull())
+    pairs = fix_pairs(raw, bucket_micros).where(F.col("_prev").isNotNull())
     speed = F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours"))
     flagged = ((F.col("hours") > 0) & (speed > F.lit(max_speed_kmh))) | (
         (F.col("hours") == 0) & (F.col("distance_km") > F.lit(SAME_TIME_JUMP_KM))
@@ -238,10 +242,16 @@ def excursion_episodes(
     )
 
 
-def time_out_of_band(raw: DataFrame, spoilage_reference: DataFrame) -> DataFrame:
+def time_out_of_band(
+    raw: DataFrame, spoilage_reference: DataFrame, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
     """Hours each container spent outside its ideal band, holding each state until the next reading."""
     rows = with_previous(
-        _band_rows(raw, spoilage_reference), "container_id", _band_order(), [("oob", F.col("_oob"))]
+        _band_rows(raw, spoilage_reference),
+        "container_id",
+        _band_order(),
+        [("oob", F.col("_oob"))],
+        bucket_micros,
     )
     held = F.when(
         F.col("_prev").isNotNull() & F.col("_prev.oob"),

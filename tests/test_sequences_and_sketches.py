@@ -158,3 +158,25 @@ def test_heavy_hitters_exact_counts(spark, sf001):
     assert all(counts[r.container_id] == r.estimated_readings for r in top)
     kth = sorted(counts.values(), reverse=True)[19]
     assert {c for c, n in counts.items() if n > kth} <= {r.container_id for r in top}
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["sensor_silence_gaps", "container_track_distance", "gps_jump_outliers", "excursion_episodes", "time_out_of_band"],
+)
+def test_results_do_not_depend_on_bucket_width(spark, sf001, job):
+    from pyspark.sql import functions as F
+
+    from frostline.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "raw_readings")
+    rules = read_table(spark, sf001, "spoilage_reference")
+    fn = getattr(sequences, job)
+    args = (raw, rules) if job in ("excursion_episodes", "time_out_of_band") else (raw,)
+    results = []
+    for width in (600_000_000, 3_600_000_000, 30 * 86_400_000_000):
+        df = fn(*args, bucket_micros=width)
+        cols = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
+        results.append(df.select(*cols))
+    for other in results[1:]:
+        assert results[0].exceptAll(other).count() == 0 and other.exceptAll(results[0]).count() == 0
