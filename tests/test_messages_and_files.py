@@ -216,3 +216,20 @@ def test_price_list_and_export_file_readers(spark, tmp_path):
     lines = csv_lines.read_csv_export_lines(spark, str(export))
     parsed = csv_lines.parse_csv_lines(lines).collect()
     assert [(r.line_no, r.status, r.temperature_c, r.anomaly) for r in parsed] == [(2, "accepted", 3.5, True)]
+
+
+def test_export_line_numbers_across_splits(spark, tmp_path):
+    # A made-up export file large enough to be read in several splits.
+    header = "timestamp,container_id,commodity_type,temperature_c,humidity_pct,gps_lat,gps_lon,reading_id,anomaly"
+    body = [f"2026-03-02T01:{i // 60:02d}:{i % 60:02d}+00:00,ABCU1234567,Dairy,{i}.5,80,1,2,id-{i},TRUE" for i in range(400)]
+    (tmp_path / "big.csv").write_text("\n".join([header] + body) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = csv_lines.read_csv_export_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 1
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got) == list(range(1, 402))
+    assert got[1] == header and all(got[i + 2] == body[i] for i in range(400))
