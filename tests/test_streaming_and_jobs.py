@@ -191,3 +191,44 @@ def test_risk_tier_changes_brute_force(spark, sf001):
         for r in risk_tier_changes(daily).collect()
     )
     assert got == want and got
+
+
+def test_nightly_refresh_second_run_lands_nothing(spark, sf001):
+    folder = _mirror(spark, sf001)
+    root = work_path(spark, "nightly")
+    paths = jobs.NightlyPaths(
+        topic_checkpoint=f"{root}/cp",
+        raw=f"{root}/landed",
+        rejects=f"{root}/rejects",
+        marts=f"{root}/marts",
+        state=f"{root}/state",
+        spoilage=f"{root}/spoilage",
+        arbitrage=f"{root}/arbitrage",
+    )
+    tables = [read_table(spark, sf001, n) for n in ("raw_readings", "commodity_prices", "spoilage_reference", "container_metadata", "market_price_data")]
+
+    def run():
+        report = jobs.nightly_refresh(spark, topic_mirror_stream(spark, folder), *tables, paths)
+        return {r.stage: (r.status, r.rows_written) for r in report.collect()}
+
+    first, second = run(), run()
+    assert all(status == "ok" for status, _ in first.values())
+    assert first["ingest"][1] == _batch_accepted(spark, sf001).count()
+    assert second["ingest"] == ("ok", 0)
+    assert {k: v for k, v in first.items() if k != "ingest"} == {k: v for k, v in second.items() if k != "ingest"}
+
+
+def test_nightly_refresh_stops_at_the_first_failure(spark, sf001):
+    folder = _mirror(spark, sf001)
+    root = work_path(spark, "nightly_fail")
+    paths = jobs.NightlyPaths(f"{root}/cp", f"{root}/landed", f"{root}/rej", f"{root}/marts", f"{root}/state", f"{root}/sp", f"{root}/arb")
+    raw = read_table(spark, sf001, "raw_readings")
+    broken_prices = read_table(spark, sf001, "commodity_prices").select("commodity_type")  # no price column
+    report = jobs.nightly_refresh(
+        spark, topic_mirror_stream(spark, folder), raw, broken_prices,
+        read_table(spark, sf001, "spoilage_reference"), read_table(spark, sf001, "container_metadata"),
+        read_table(spark, sf001, "market_price_data"), paths,
+    )
+    got = [(r.stage, r.status, r.rows_written) for r in report.orderBy("stage_order").collect()]
+    assert got[0][1] == "ok" and got[1][:2] == ("mart_build", "failed")
+    assert [s for _, s, _ in got[2:]] == ["skipped"] * 3 and all(n is None for *_, n in got[1:])
