@@ -232,3 +232,13 @@ def test_nightly_refresh_stops_at_the_first_failure(spark, sf001):
     got = [(r.stage, r.status, r.rows_written) for r in report.orderBy("stage_order").collect()]
     assert got[0][1] == "ok" and got[1][:2] == ("mart_build", "failed")
     assert [s for _, s, _ in got[2:]] == ["skipped"] * 3 and all(n is None for *_, n in got[1:])
+
+
+def test_command_line(spark, sf001, tmp_path):
+    from frostline.__main__ import main
+
+    out = str(tmp_path / "summary")
+    assert main(["query", "commodity_summary", "--tables", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == marts.commodity_summary(marts.sensor_clean(read_table(spark, sf001, "raw_readings"))).count()
+    folder = _mirror(spark, sf001)
+    assert main(["nightly", "--tables", sf001, "--root", work_path(spark, "cli"), "--topic-folder", folder]) == 0
