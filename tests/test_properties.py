@@ -55,3 +55,40 @@ def test_file_round_trips(spark, rows):
     )
     assert _same(files.read_readings_csv(spark, csv_path), empty_as_null)
     assert _same(files.read_readings_json(spark, json_path), raw)
+
+
+def _csv_field(text, quote):
+    return '"' + text.replace('"', '""') + '"' if quote or any(ch in text for ch in ',"') else text
+
+
+FIELD_TEXT = st.text(alphabet=st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=8)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(FIELD_TEXT, FIELD_TEXT, st.booleans(), st.integers(min_value=7, max_value=11)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_csv_lines_split_like_python_csv(spark, specs):
+    import csv
+
+    from frostline.sources import csv_lines
+
+    header = "timestamp,container_id,commodity_type,temperature_c,humidity_pct,gps_lat,gps_lon,reading_id,anomaly"
+    rows, want = [("f", 1, header)], {}
+    for i, (cid, com, quote, n) in enumerate(specs, start=2):
+        fields = ["2026-03-02T01:00:00Z", _csv_field(cid, quote), _csv_field(com, not quote), "1.5", "80", "1", "2", "id", "true"]
+        fields = (fields + ["x"] * 3)[:n]
+        line = ",".join(fields)
+        rows.append(("f", i, line))
+        if line.strip() == "" or line == header:
+            continue
+        parsed = next(csv.reader([line]))
+        status = "accepted" if len(parsed) == 9 else "wrong_field_count"
+        want[i] = (status, (parsed[1] or None) if status == "accepted" else None, (parsed[2] or None) if status == "accepted" else None)
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {r.line_no: (r.status, r.container_id, r.commodity_type) for r in csv_lines.parse_csv_lines(df).collect()}
+    assert got == want
