@@ -242,3 +242,16 @@ def test_command_line(spark, sf001, tmp_path):
     assert spark.read.parquet(out).count() == marts.commodity_summary(marts.sensor_clean(read_table(spark, sf001, "raw_readings"))).count()
     folder = _mirror(spark, sf001)
     assert main(["nightly", "--tables", sf001, "--root", work_path(spark, "cli"), "--topic-folder", folder]) == 0
+
+
+def test_dedup_with_a_horizon_matches_exact_dedup_on_short_resends(spark, sf001):
+    folder = _mirror(spark, sf001)
+    exact_root, bounded_root = work_path(spark, "dedup_exact"), work_path(spark, "dedup_bounded")
+    ingest.start_dedup_ingest(topic_mirror_stream(spark, folder), f"{exact_root}/out", f"{exact_root}/cp").awaitTermination()
+    ingest.start_dedup_ingest(
+        topic_mirror_stream(spark, folder), f"{bounded_root}/out", f"{bounded_root}/cp", dedup_horizon="30 days"
+    ).awaitTermination()
+    cols = READING_COLUMNS
+    exact = spark.read.parquet(f"{exact_root}/out").select(*cols)
+    bounded = spark.read.parquet(f"{bounded_root}/out").select(*cols)
+    assert exact.exceptAll(bounded).count() == 0 and bounded.exceptAll(exact).count() == 0
