@@ -7,6 +7,8 @@ market to divert a load to once distance, transport cost and spoilage in transit
 
 Every job is a function from DataFrames to a DataFrame, so the same code runs on a laptop and on a
 cluster; the scheduled jobs in :mod:`frostline.plans` store their results as Parquet tables.
+:mod:`frostline.queries` names every job as a function of ``(spark, tables_dir)``, and
+``python -m frostline`` runs any of them, or the nightly chain, from the command line.
 """
 
 __version__ = "0.1.0"
