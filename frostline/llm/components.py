@@ -9,17 +9,18 @@ from frostline.session import cut_lineage
 
 
 def _flatten(parents: DataFrame) -> DataFrame:
-    """Point every node at the root of its tree: each pass doubles the length of path followed."""
+    """Point every node at the root of its tree; each pass follows paths of up to four steps."""
     while True:
-        up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-        parents = (
-            parents.join(up, "parent", "left")
-            .select("node", F.coalesce("grand", "parent").alias("parent"), F.col("grand").isNotNull().alias("moved"))
-            .transform(cut_lineage)
+        up = parents
+        for here, there in (("parent", "second"), ("second", "third"), ("third", "fourth")):
+            step = parents.select(F.col("node").alias(here), F.col("parent").alias(there))
+            up = up.join(step, here, "left")
+        parents = cut_lineage(
+            up.select("node", F.coalesce("fourth", "third", "second", "parent").alias("parent"), F.col("fourth").isNotNull().alias("more"))
         )
-        if not parents.where("moved").limit(1).count():
-            return parents.select("node", "parent")
-        parents = parents.select("node", "parent")
+        more, parents = parents.where("more"), parents.select("node", "parent")
+        if more.isEmpty():
+            return parents
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,39 +31,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     No edges give no rows.
 
     Every round each root joins its smallest neighbour if that is smaller, trees are flattened by
-    pointer doubling, and edges are rewritten to roots; edges within one tree vanish. The smallest
+    following pointers, and edges are rewritten to roots; edges within one tree vanish. The smallest
     neighbour is a partially aggregated minimum, so a node with very many edges is no hot spot.
     """
     a, b = edges.columns
-    left = (
-        edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-        .distinct()
-        .transform(cut_lineage)
-    )
-    nodes = left.select(F.explode(F.array("high", "low")).alias("node")).distinct()
-    found = None
-    while left.limit(1).count():
-        hooked = left.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = _flatten(hooked)
-        found = (
-            roots
-            if found is None
-            else found.join(roots.select(F.col("node").alias("parent"), F.col("parent").alias("root")), "parent", "left")
-            .select("node", F.coalesce("root", "parent").alias("parent"))
-            .unionByName(roots.join(found.select("node"), "node", "left_anti"))
-            .transform(cut_lineage)
-        )
-        for end in ("high", "low"):
-            to = roots.select(F.col("node").alias(end), F.col("parent").alias("root"))
-            other = "low" if end == "high" else "high"
-            left = left.join(to, end, "left").select(F.coalesce("root", end).alias(end), other)
-        left = (
-            left.where("high != low")
-            .select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
-            .distinct()
-            .transform(cut_lineage)
-        )
-    if found is None:
-        return nodes.select("node", F.col("node").alias("component"))
-    return nodes.join(found, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
+
+    def ordered(ends: DataFrame, x: str, y: str) -> DataFrame:
+        known = ends.where(F.col(x) != F.col(y))
+        return cut_lineage(known.select(F.greatest(x, y).alias("high"), F.least(x, y).alias("low")).distinct())
+
+    left = ordered(edges, a, b)
+    found = left.select(F.explode(F.array("high", "low")).alias("node")).distinct().select("node", F.col("node").alias("component"))
+    while not left.isEmpty():
+        roots = _flatten(left.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+
+        def root_of(table: DataFrame, column: str) -> DataFrame:
+            to = roots.select(F.col("node").alias(column), F.col("parent").alias("root"))
+            return table.join(to, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")
+
+        found = root_of(found, "component")
+        left = ordered(root_of(root_of(left, "high"), "low"), "high", "low")
+    return found.select("node", "component")
