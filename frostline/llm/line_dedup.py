@@ -7,7 +7,7 @@ union-find, and each component keeps the line that comes first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.components import connected_components
@@ -16,8 +16,11 @@ from frostline.session import cut_lineage
 #: Shorter lines (headings, list marks, brackets) are structure and always stay.
 MIN_CHARS = 30
 SIMILARITY = 0.8
-#: Six bands of two coordinates: lines of similarity 0.8 share a band in 998 of 1,000 cases.
-BANDS, ROWS = 6, 2
+#: Eight bands of three coordinates: lines of similarity 0.8 share a band in 997 of 1,000 cases,
+#: those that have only a common passage of a fifth of their length in 6 of 100.
+BANDS, ROWS = 8, 3
+#: Lines of a band that all its others are compared with first.
+COMMON_LINES = 16
 #: Signatures take the twelve characters from each word's start, or from each character of scripts
 #: that run words together; the exact comparison takes every five characters in a row.
 _SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿]))(?=(.{12}))"
@@ -47,44 +50,49 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those pairs of line keys whose lines are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    sets = cut_lineage(
-        lines.join(wanted, "line_key", "left_semi")
-        .dropDuplicates(["line_key"])
-        .select("line_key", F.array_distinct(_hashed_shingles("line", _EXACT_SHINGLES)).alias("set"))
-    )
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs of line keys whose shingle sets are similar."""
     side = {end: sets.select(F.col("line_key").alias(end), F.col("set").alias(f"set_{end}")) for end in "ab"}
+    both = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(side["a"], "a")
         .join(side["b"], "b")
-        .select("a", "b", F.size("set_a").alias("n"), F.size("set_b").alias("m"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
-        .where(F.col("both") >= SIMILARITY * (F.col("n") + F.col("m") - F.col("both")))
+        .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
+        .where(F.col("both") >= SIMILARITY * (F.col("sizes") - F.col("both")))
         .select("a", "b")
     )
 
 
 def _components(lines: DataFrame, posted: DataFrame) -> DataFrame:
     """(line_key, component) of the lines that are similar to another one."""
-    # First each line meets one line of its band, which joins most groups in linear work; then
-    # lines of a band that are still apart meet each other.
-    first = posted.groupBy("band").agg(F.min("line_key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    met = cut_lineage(posted.join(first, "band").withColumnRenamed("line_key", "a"))
-    pairs = cut_lineage(met.where("a <> b").select("a", "b").distinct())
-    links = cut_lineage(_similar(pairs, lines))
-    joined = connected_components(links)
-    labelled = cut_lineage(
-        met.select("band", "a").join(joined.withColumnRenamed("node", "a"), "a", "left")
-        .select("band", "a", F.coalesce("component", "a").alias("own"))
+    several = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    met = cut_lineage(posted.join(several, "band"))
+    sets = cut_lineage(
+        lines.join(met.select("line_key").distinct(), "line_key", "left_semi")
+        .dropDuplicates(["line_key"])
+        .select("line_key", F.array_distinct(_hashed_shingles("line", _EXACT_SHINGLES)).alias("set"))
     )
+    met = cut_lineage(met.join(sets.select("line_key", F.size("set").alias("size")), "line_key"))
+
+    def meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
+        """Pairs of one band; sets whose sizes differ too much cannot be similar."""
+        other = right.select("band", *(F.col(c).alias(f"other_{c}") for c in right.columns if c != "band"))
+        near = f"least(size, other_size) >= {SIMILARITY} * greatest(size, other_size)"
+        found = left.join(other, "band").where(near).where(apart)
+        return found.select(F.least("line_key", "other_line_key").alias("a"), F.greatest("line_key", "other_line_key").alias("b")).distinct()
+
+    # First each line meets the most common lines of its bands, whose variants the others mostly are;
+    # that joins most groups in linear work. Then lines of a band that are still apart meet.
+    order = Window.partitionBy("band").orderBy(F.desc("holders"), "line_key")
+    common = met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_LINES).drop("rank")
+    pairs = cut_lineage(meet(met, common, "line_key <> other_line_key"))
+    links = cut_lineage(_similar(pairs, sets))
+    joined = connected_components(links).withColumnRenamed("node", "line_key")
+    labelled = cut_lineage(met.join(joined, "line_key", "left").withColumn("own", F.coalesce("component", "line_key")).drop("component"))
     mixed = labelled.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     apart = labelled.join(mixed.select("band"), "band")
-    others = apart.select("band", F.col("a").alias("b"), F.col("own").alias("other"))
-    rest = cut_lineage(
-        apart.join(others, "band").where("a < b AND own <> other").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    )
-    return connected_components(links.unionByName(_similar(rest, lines))).withColumnRenamed("node", "line_key")
+    rest = cut_lineage(meet(apart, apart, "line_key < other_line_key AND own <> other_own").join(pairs, ["a", "b"], "left_anti"))
+    return connected_components(links.unionByName(_similar(rest, sets))).withColumnRenamed("node", "line_key")
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,7 +110,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("line_key")
         .agg(F.min(F.struct("id", "at", "row_key")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
     )
-    posted = kinds.select("line_key", F.explode("bands").alias("band"))
+    posted = kinds.select("line_key", F.col("n").alias("holders"), F.explode("bands").alias("band"))
     joined = _components(lines, posted)
     repeated = (
         kinds.select("line_key", "first", "n").join(joined, "line_key", "left")
