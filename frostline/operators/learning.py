@@ -18,17 +18,22 @@ from pyspark.sql import functions as F
 from frostline.functions.timecols import MICROS_PER_HOUR, utc_hour_start
 from frostline.operators.joins import bounded_broadcast
 from frostline.operators.quality import DEFAULT_TEMPERATURE_LIMITS_C
+from frostline.session import cut_lineage
 
 # Lane clustering ----------------------------------------------------------------------------
 
-MAX_REFINE_ROUNDS = 100
-
 
 def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    """Nearest centre (squared Euclidean distance in degrees; ties to the lower index)."""
+    """Nearest centre (squared Euclidean distance in degrees).
+
+    A point as near to its present cluster's centre as to any other stays, so every change of
+    cluster lowers the sum of distances and refinement comes to an end; else the lower index wins.
+    """
+    present = F.col("cluster") if "cluster" in points.columns else F.lit(-1)
     dists = [
         F.struct(
             ((F.col("lat") - F.lit(a)) ** 2 + (F.col("lon") - F.lit(b)) ** 2).alias("d"),
+            (present != i).alias("moves"),
             F.lit(i).alias("i"),
         )
         for i, (a, b) in enumerate(centres)
@@ -60,6 +65,7 @@ def lane_clustering(container_state: DataFrame, k: int = 5, seed: int = 7) -> Da
         F.col("current_gps_lat").alias("lat"),
         F.col("current_gps_lon").alias("lon"),
     )
+    points = cut_lineage(points)
     distinct_points = points.select("lat", "lon").distinct().limit(k).count()
     if distinct_points == 0:
         return spark.createDataFrame(
@@ -71,8 +77,8 @@ def lane_clustering(container_state: DataFrame, k: int = 5, seed: int = 7) -> Da
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centres) < k_eff:
         centres.append(centres[-1])
-    assigned = _assign(points, centres).cache()
-    for _ in range(MAX_REFINE_ROUNDS):
+    assigned = _assign(points, centres)
+    while True:
         means = _means(assigned)
         empty = [i for i in range(k_eff) if i not in means]
         if empty:
@@ -80,7 +86,7 @@ def lane_clustering(container_state: DataFrame, k: int = 5, seed: int = 7) -> Da
             for i, r in zip(empty, far):
                 means[i] = (r.lat, r.lon)
         new_centres = [means[i] for i in range(k_eff)]
-        reassigned = _assign(points, new_centres).cache()
+        reassigned = cut_lineage(_assign(assigned.drop("d"), new_centres))
         changed = (
             reassigned.alias("n")
             .join(assigned.alias("o"), "container_id")
@@ -88,7 +94,6 @@ def lane_clustering(container_state: DataFrame, k: int = 5, seed: int = 7) -> Da
             .limit(1)
             .count()
         )
-        assigned.unpersist()
         assigned, centres = reassigned, new_centres
         if changed == 0 and not empty:
             break

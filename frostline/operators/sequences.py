@@ -275,14 +275,16 @@ def temperature_rolling_mean(raw: DataFrame, window_hours: float = 1.0) -> DataF
     """Per reading, its container's mean temperature over the preceding ``window_hours``.
 
     The frame holds readings with time in (t - window, t], the row itself, ties and repeats
-    included. Each row is also copied into the following time buckets as context, so every frame
-    lies inside one (container, bucket) group.
+    included. Time is cut into buckets of one window. Within a bucket the sum starts as that of the
+    whole bucket before; each reading adds its value at its time, and each earlier one takes its
+    value off when it leaves the window, so the work is one sort however many readings there are.
+    Sums are decimal, which leaves no rounding behind; temperatures that are not finite are left out.
     """
     span = int(window_hours * MICROS_PER_HOUR)
     rows = raw.where(
         F.col("container_id").isNotNull()
         & F.col("timestamp").isNotNull()
-        & F.col("temperature_c").isNotNull()
+        & (F.abs("temperature_c") < float("inf"))
     ).select(
         "container_id",
         "timestamp",
@@ -291,18 +293,22 @@ def temperature_rolling_mean(raw: DataFrame, window_hours: float = 1.0) -> DataF
         F.unix_micros("timestamp").alias("_us"),
     )
     own = F.floor(F.col("_us") / F.lit(span))
-    # Copy 0 is the row itself; copy 1 is its context for the next bucket.
-    copies = rows.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
-        "_bucket", own + F.col("_copy")
-    )
-    frame = (
-        Window.partitionBy("container_id", "_bucket")
-        .orderBy("_us")
-        .rangeBetween(-(span - 1), 0)
+    # Copy 0 is the row itself; copy 1 is its departure, which falls into the next bucket.
+    copies = rows.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "*",
+        (own + F.col("_copy")).alias("_bucket"),
+        (F.col("_us") + F.col("_copy") * span).alias("_at"),
+        F.col("temperature_c").cast("decimal(28,10)").alias("_value"),
+        (1 - 2 * F.col("_copy")).alias("_sign"),
     )
+    bucket = Window.partitionBy("container_id", "_bucket")
+    so_far = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    held = F.when(F.col("_copy") == 1, F.col("_value")).otherwise(0)
+    total = F.sum(held).over(bucket) + F.sum(F.col("_value") * F.col("_sign")).over(so_far)
+    count = F.sum("_copy").over(bucket) + F.sum("_sign").over(so_far)
     return (
-        copies.withColumn("rolling_mean_1h", F.avg("temperature_c").over(frame))
-        .withColumn("rolling_count_1h", F.count(F.lit(1)).over(frame))
+        copies.withColumn("rolling_count_1h", count)
+        .withColumn("rolling_mean_1h", total.cast("double") / F.col("rolling_count_1h"))
         .where(F.col("_copy") == 0)
         .select(
             "container_id",

@@ -7,6 +7,7 @@ once per refresh however many branches the arbitrage plan has.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from frostline.operators import arbitrage, marts, quality, spoilage, state
 from frostline.operators.merge import rows_not_in
-from frostline.schemas import READING_COLUMNS
+from frostline.schemas import READING, READING_COLUMNS
 from frostline.session import cut_lineage, work_path
+from frostline.sources.tables import read_if_present
 from frostline.streaming.ingest import IngestPaths, await_all, start_topic_ingest
 
+logger = logging.getLogger(__name__)
+
 RELATION_KINDS = [
     ("stg_sensor_data", "view"),
     ("sensor_clean", "view"),
@@ -148,10 +152,8 @@ def nightly_refresh(
     results: list[tuple[int, str, str, int | None]] = []
 
     def landed_count() -> int:
-        try:
-            return spark.read.parquet(paths.raw).count()
-        except Exception:
-            return 0
+        landed = read_if_present(spark, paths.raw, READING)
+        return 0 if landed is None else landed.count()
 
     def ingest() -> int:
         before = landed_count()
@@ -192,6 +194,7 @@ def nightly_refresh(
         try:
             results.append((i, name, "ok", int(step())))
         except Exception:
+            logger.exception("stage %s failed; later stages are skipped", name)
             failed = True
             results.append((i, name, "failed", None))
     return spark.createDataFrame(

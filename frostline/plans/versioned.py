@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from frostline.sources.tables import read_if_present
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -29,10 +31,7 @@ class VersionedTable:
         self.log_path = os.path.join(root, "_batches")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.log_path, LOG_SCHEMA)
 
     def _status(self, batch_id: str) -> tuple[bool, int]:
         """(batch already logged, current version) in one pass over the small batch log."""

@@ -325,7 +325,12 @@ def json_round_trip(spark: SparkSession, d: str) -> DataFrame:
     raw = _raw(spark, d)
     files.write_readings_json_lines(raw, lines_path)
     files.write_readings_json_array(raw, array_path)
-    return files.read_readings_json(spark, lines_path)
+    from_lines = files.read_readings_json(spark, lines_path)
+    from_arrays = files.read_readings_json(spark, array_path, array_files=True)
+    differing = from_lines.exceptAll(from_arrays).count() + from_arrays.exceptAll(from_lines).count()
+    if differing:
+        raise ValueError(f"{differing} rows differ between the JSON exports {lines_path} and {array_path}")
+    return from_lines
 
 
 def readings_partitioned_write(spark: SparkSession, d: str) -> DataFrame:

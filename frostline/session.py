@@ -32,6 +32,8 @@ def build_session(app_name: str = "frostline", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
+        # Devices may repeat a key that no reading uses; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)

@@ -30,6 +30,9 @@ TEXT_FIELDS = ("container_id", "commodity_type")
 
 STATUS_ACCEPTED = "accepted"
 
+# Follows the payload when it is parsed, to show that nothing else does.
+END_MARKER = "end of payload"
+
 DECODED_COLUMNS = ["topic_partition", "topic_offset", "status", "field", *READING_COLUMNS]
 
 
@@ -76,7 +79,8 @@ def decode_messages(
 
     Works unchanged on a batch table of records and on a streaming source. ``status`` is
     'accepted' or the first failure among 'invalid_utf8', 'invalid_json', 'missing_key' and
-    'bad_value'; ``field`` is the first offending key in reading-column order. Reading columns
+    'bad_value'. A key given twice makes a payload invalid unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``, as ``build_session`` does. ``field`` is the first offending key in reading-column order. Reading columns
     are NULL unless the record is accepted. Columns named in ``keep`` are carried along.
     """
     text = F.col("value").cast("string")
@@ -87,13 +91,18 @@ def decode_messages(
         F.is_valid_utf8(text).alias("_utf8"),
         text.alias("_text"),
     )
-    trimmed = F.trim(F.col("_text"))
-    parsed = F.when(F.col("_utf8"), F.try_parse_json(F.col("_text")))
-    # Text that parses as JSON and is wrapped in braces is an object; the closing brace also
-    # rejects trailing text after a complete object, which the parser would ignore.
-    is_object = F.col("_utf8") & trimmed.startswith("{") & trimmed.endswith("}")
-    stage = stage.withColumns({"_v": parsed, "_obj": is_object})
-    nodes = {c: F.try_variant_get(F.col("_v"), f"$.{c}", "variant") for c in READING_COLUMNS}
+    # The parser ignores text after a complete value. Parsed as the first element of an array that
+    # ends in a marker, the payload is one value only if the marker comes right after it.
+    wrapped = F.concat(F.lit("["), F.col("_text"), F.lit(f',"{END_MARKER}"]'))
+    stage = stage.withColumn("_v", F.when(F.col("_utf8"), F.try_parse_json(wrapped)))
+    kind = F.schema_of_variant(F.try_variant_get(F.col("_v"), "$[0]", "variant"))
+    is_object = (
+        kind.startswith("OBJECT")
+        & (F.try_variant_get(F.col("_v"), "$[1]", "string") == END_MARKER)
+        & F.try_variant_get(F.col("_v"), "$[2]", "variant").isNull()
+    )
+    stage = stage.withColumn("_obj", F.coalesce(is_object, F.lit(False)))
+    nodes = {c: F.try_variant_get(F.col("_v"), f"$[0].{c}", "variant") for c in READING_COLUMNS}
     stage = stage.withColumns({f"_n_{c}": node for c, node in nodes.items()})
     stage = stage.withColumns(
         {f"_k_{c}": F.schema_of_variant(F.col(f"_n_{c}")) for c in READING_COLUMNS}

@@ -29,7 +29,8 @@ def _start(agg: DataFrame, checkpoint: str, handler, available_now: bool) -> Str
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+        # Epoch numbers start anew with every checkpoint, so its path belongs to a batch's name.
+        .foreachBatch(lambda batch, epoch: handler(batch, f"{checkpoint}#{epoch}"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -37,12 +38,12 @@ def _start(agg: DataFrame, checkpoint: str, handler, available_now: bool) -> Str
 
 
 def _upserter(spark: SparkSession, store_root: str, keys, transform=None, delete_keys=None):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         rows = transform(batch) if transform else batch
         upsert_batch(
             spark,
             store_root,
-            f"epoch-{epoch_id}",
+            batch_id,
             rows,
             keys,
             delete_keys(batch) if delete_keys else None,
@@ -184,13 +185,18 @@ def start_watermarked_window_counts(
     threshold: float = 6.0,
     watermark: str = "1 hour",
     available_now=True,
+    zone: str = "UTC",
 ) -> StreamingQuery:
     """Hourly windows finalised once the event-time watermark passes them, then appended.
 
     Records older than the watermark (max event time seen minus ``watermark``) are dropped, so
-    state holds only the windows still open.
+    state holds only the windows still open. ``zone`` is that of devices whose clock text names
+    none. A reading stamped later than it was published counts at its publication, so a device
+    whose clock runs ahead cannot move the watermark past the others.
     """
-    readings = _accepted(records).withWatermark("timestamp", watermark)
+    decoded = messages.decode_messages(records, zone=zone).where(F.col("status") == messages.STATUS_ACCEPTED)
+    happened = F.when(F.col("timestamp").isNotNull(), F.least("timestamp", "published_at"))
+    readings = decoded.withColumn("timestamp", happened).withWatermark("timestamp", watermark)
     agg = _hourly(readings, threshold)
     writer = (
         agg.writeStream.format("parquet")
