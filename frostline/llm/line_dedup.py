@@ -16,14 +16,14 @@ from frostline.session import cut_lineage
 #: Shorter lines (headings, list marks, brackets) are structure and always stay.
 MIN_CHARS = 30
 SIMILARITY = 0.8
-#: Eight bands of three coordinates: lines of similarity 0.8 share a band in 997 of 1,000 cases,
-#: those that have only a common passage of a fifth of their length in 6 of 100.
-BANDS, ROWS = 8, 3
+#: Eight bands of two coordinates: lines of similarity 0.8, whose signatures agree on about 0.72 of
+#: all coordinates, share a band in 997 of 1,000 cases.
+BANDS, ROWS = 8, 2
 #: Lines of a band that all its others are compared with first.
 COMMON_LINES = 16
-#: Signatures take the twelve characters from each word's start, or from each character of scripts
+#: Signatures take the eight characters from each word's start, or from each character of scripts
 #: that run words together; the exact comparison takes every five characters in a row.
-_SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿]))(?=(.{12}))"
+_SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿]))(?=(.{8}))"
 _EXACT_SHINGLES = r"(?=(.{5}))"
 
 
