@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 #: Words remembered by a worker process, about 200 bytes each; then it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Longer words are encoded each time.
 LONGEST_REMEMBERED = 64
 
 _WITH_SPACE = re.compile(r"\s*\S+|\s+")
 #: Control characters that are white space for Python, but not for tokenizers.
-_UNLIKE_SPACE = re.compile("[\x1c-\x1f]")
+_UNLIKE_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class WordwiseEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer itself would."""
+    """Encodes texts to unsigned 32-bit ids, exactly as the tokenizer itself would.
+
+    Ids are in the byte order of the machine, little-endian on all that Spark is commonly run on.
+    """
 
     def __init__(self, path: str):
         # One task uses one core.
@@ -30,20 +34,20 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([_UNLIKE_SPACE.pattern, *map(re.escape, added)]))
+        #: Texts that hold one of these are encoded whole.
+        self.special = [*_UNLIKE_SPACE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.words: dict[str, bytes] = {}
         both, a, b = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a b", "a", "b"))
         self.split = str.split if both == a + b else _WITH_SPACE.findall
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        split = [None if self.whole.search(t) else self.split(t) for t in texts]
+        split = [None if any(s in t for s in self.special) else self.split(t) for t in texts]
         missing = list(set().union(*(s for s in split if s)) - self.words.keys())
         self.words.update(zip(missing, self._encode(missing)))
         known = self.words.__getitem__
