@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from frostline.llm.words import Words, chunks
 
 #: Labelled texts used at most; the ones whose hashed ids come first.
-LABELLED_TEXTS = 4000
+LABELLED_TEXTS = 2500
 DIMENSIONS = 32
 NEIGHBOURS = 25
 REPEAT_WINDOW = 5
@@ -65,8 +65,9 @@ class NeighbourVote:
 
     def __init__(self, shares: np.ndarray, labels: np.ndarray):
         self.idf = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + 1
-        _, _, basis = np.linalg.svd(shares * self.idf, full_matrices=False)
-        self.basis = np.ascontiguousarray(basis[:DIMENSIONS].T)
+        # The right singular vectors are the eigenvectors of the product of terms with terms.
+        products = (shares * self.idf).T @ (shares * self.idf)
+        self.basis = np.ascontiguousarray(np.linalg.eigh(products)[1][:, : -DIMENSIONS - 1 : -1])
         self.labelled, self.labels = self._project(shares), labels.astype(np.float32)
 
     def _project(self, shares: np.ndarray) -> np.ndarray:
