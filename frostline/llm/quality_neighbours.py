@@ -23,9 +23,9 @@ REPEAT_WINDOW = 5
 
 
 def _character_classes() -> np.ndarray:
-    """Class of each byte: a-z, A-Z, digits, white space other than newline, above 127; others alone."""
+    """Class of each byte: a-z, A-Z, digits, white space but newline, above 127, controls; others alone."""
     kind = np.zeros(256, np.int64)
-    groups = [range(97, 123), range(65, 91), range(48, 58), [9, 11, 12, 13, 32], range(128, 256)]
+    groups = [range(97, 123), range(65, 91), range(48, 58), [9, 11, 12, 13, 32], range(128, 256), [*range(9), *range(14, 32), 127]]
     for k, group in enumerate(groups):
         kind[list(group)] = k
     alone = [b for b in range(128) if not any(b in g for g in groups)]
