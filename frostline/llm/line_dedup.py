@@ -21,6 +21,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 2
 #: Lines of a band that all its others are compared with first.
 COMMON_LINES = 16
+#: 64-bit words of a line's outline, a power of two.
+OUTLINE_WORDS = 8
 #: Signatures take the eight characters from each word's start, or from each character of scripts
 #: that run words together; the exact comparison takes every five characters in a row.
 _SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿]))(?=(.{8}))"
@@ -63,6 +65,30 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _outline(shingles: str) -> list[Column]:
+    """Parities of how many shingles fall on each of 64 * OUTLINE_WORDS bits."""
+    place = f"shiftright(s, 6) & {OUTLINE_WORDS - 1}"
+    return [
+        F.expr(f"aggregate(filter({shingles}, s -> ({place}) = {w}), 0L, (bits, s) -> bits ^ shiftleft(1L, CAST(s & 63 AS INT)))").alias(f"bits{w}")
+        for w in range(OUTLINE_WORDS)
+    ]
+
+
+def _meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
+    """Pairs of one band that may be similar.
+
+    Every element that only one of two sets has changes at most one bit between their outlines. So
+    pairs whose outlines differ in more bits than similar sets have such elements are left out, and
+    no similar pair is.
+    """
+    other = right.select("band", *(F.col(c).alias(f"other_{c}") for c in right.columns if c != "band"))
+    differ = " + ".join(f"bit_count(bits{w} ^ other_bits{w})" for w in range(OUTLINE_WORDS))
+    near = f"least(size, other_size) >= {SIMILARITY} * greatest(size, other_size)"
+    may_be = f"{differ} <= {(1 - SIMILARITY) / (1 + SIMILARITY)} * (size + other_size) + 1e-6"
+    found = left.join(other, "band").where(near).where(apart).where(may_be)
+    return found.select(F.least("line_key", "other_line_key").alias("a"), F.greatest("line_key", "other_line_key").alias("b")).distinct()
+
+
 def _components(lines: DataFrame, posted: DataFrame) -> DataFrame:
     """(line_key, component) of the lines that are similar to another one."""
     several = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -72,26 +98,21 @@ def _components(lines: DataFrame, posted: DataFrame) -> DataFrame:
         .dropDuplicates(["line_key"])
         .select("line_key", F.array_distinct(_hashed_shingles("line", _EXACT_SHINGLES)).alias("set"))
     )
-    met = cut_lineage(met.join(sets.select("line_key", F.size("set").alias("size")), "line_key"))
-
-    def meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
-        """Pairs of one band; sets whose sizes differ too much cannot be similar."""
-        other = right.select("band", *(F.col(c).alias(f"other_{c}") for c in right.columns if c != "band"))
-        near = f"least(size, other_size) >= {SIMILARITY} * greatest(size, other_size)"
-        found = left.join(other, "band").where(near).where(apart)
-        return found.select(F.least("line_key", "other_line_key").alias("a"), F.greatest("line_key", "other_line_key").alias("b")).distinct()
+    met = cut_lineage(met.join(sets.select("line_key", F.size("set").alias("size"), *_outline("set")), "line_key"))
 
     # First each line meets the most common lines of its bands, whose variants the others mostly are;
-    # that joins most groups in linear work. Then lines of a band that are still apart meet.
+    # that joins most groups in linear work, and is all there is to do in small bands.
     order = Window.partitionBy("band").orderBy(F.desc("holders"), "line_key")
-    common = met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_LINES).drop("rank")
-    pairs = cut_lineage(meet(met, common, "line_key <> other_line_key"))
-    links = cut_lineage(_similar(pairs, sets))
+    common = cut_lineage(met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_LINES).drop("rank"))
+    links = cut_lineage(_similar(_meet(met, common, "line_key <> other_line_key"), sets))
+
+    # Then the other lines of a band meet, where they are still apart.
     joined = connected_components(links).withColumnRenamed("node", "line_key")
-    labelled = cut_lineage(met.join(joined, "line_key", "left").withColumn("own", F.coalesce("component", "line_key")).drop("component"))
+    others = met.join(common.select("band", "line_key"), ["band", "line_key"], "left_anti")
+    labelled = cut_lineage(others.join(joined, "line_key", "left").withColumn("own", F.coalesce("component", "line_key")).drop("component"))
     mixed = labelled.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     apart = labelled.join(mixed.select("band"), "band")
-    rest = cut_lineage(meet(apart, apart, "line_key < other_line_key AND own <> other_own").join(pairs, ["a", "b"], "left_anti"))
+    rest = cut_lineage(_meet(apart, apart, "line_key < other_line_key AND own <> other_own"))
     return connected_components(links.unionByName(_similar(rest, sets))).withColumnRenamed("node", "line_key")
 
 
