@@ -52,15 +52,14 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs of line keys whose shingle sets are similar."""
-    side = {end: sets.select(F.col("line_key").alias(end), F.col("set").alias(f"set_{end}")) for end in "ab"}
-    both = F.size(F.array_intersect("set_a", "set_b"))
+    side = {end: texts.select(*(F.col(c).alias(f"{c}_{end}") for c in ("line_key", "line", "size"))) for end in "ab"}
+    both = F.size(F.array_intersect(*(_hashed_shingles(f"line_{end}", _EXACT_SHINGLES) for end in "ab")))
     return (
-        pairs.join(side["a"], "a")
-        .join(side["b"], "b")
-        .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-        .where(F.col("both") >= SIMILARITY * (F.col("sizes") - F.col("both")))
+        pairs.join(side["a"], F.col("a") == F.col("line_key_a"))
+        .join(side["b"], F.col("b") == F.col("line_key_b"))
+        .where(both >= SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6)
         .select("a", "b")
     )
 
@@ -91,29 +90,35 @@ def _meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
 
 def _components(lines: DataFrame, posted: DataFrame) -> DataFrame:
     """(line_key, component) of the lines that are similar to another one."""
-    several = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    met = cut_lineage(posted.join(several, "band"))
-    sets = cut_lineage(
-        lines.join(met.select("line_key").distinct(), "line_key", "left_semi")
-        .dropDuplicates(["line_key"])
-        .select("line_key", F.array_distinct(_hashed_shingles("line", _EXACT_SHINGLES)).alias("set"))
+    several = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    posted = cut_lineage(posted.join(several, "band"))
+    # Texts take an eighth of the room of their shingles, which few lines need more than once.
+    texts = cut_lineage(
+        lines.join(posted.select("line_key").distinct(), "line_key", "left_semi")
+        .groupBy("line_key").agg(F.first("line").alias("line"))
+        .withColumn("set", F.array_distinct(_hashed_shingles("line", _EXACT_SHINGLES)))
+        .select("line_key", "line", F.size("set").alias("size"), *_outline("set"))
     )
-    met = cut_lineage(met.join(sets.select("line_key", F.size("set").alias("size"), *_outline("set")), "line_key"))
+    met = posted.join(texts.drop("line"), "line_key")
 
     # First each line meets the most common lines of its bands, whose variants the others mostly are;
     # that joins most groups in linear work, and is all there is to do in small bands.
     order = Window.partitionBy("band").orderBy(F.desc("holders"), "line_key")
-    common = cut_lineage(met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_LINES).drop("rank"))
-    links = cut_lineage(_similar(_meet(met, common, "line_key <> other_line_key"), sets))
+
+    def common(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_LINES).drop("rank")
+
+    links = cut_lineage(_similar(_meet(met, common(met), "line_key <> other_line_key"), texts))
 
     # Then the other lines of a band meet, where they are still apart.
+    large = posted.where(F.col("n") > COMMON_LINES)
+    others = large.join(common(large).select("band", "line_key"), ["band", "line_key"], "left_anti")
     joined = connected_components(links).withColumnRenamed("node", "line_key")
-    others = met.join(common.select("band", "line_key"), ["band", "line_key"], "left_anti")
     labelled = cut_lineage(others.join(joined, "line_key", "left").withColumn("own", F.coalesce("component", "line_key")).drop("component"))
     mixed = labelled.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("band"), "band")
+    apart = labelled.join(mixed.select("band"), "band").join(texts.drop("line"), "line_key")
     rest = cut_lineage(_meet(apart, apart, "line_key < other_line_key AND own <> other_own"))
-    return connected_components(links.unionByName(_similar(rest, sets))).withColumnRenamed("node", "line_key")
+    return connected_components(links.unionByName(_similar(rest, texts))).withColumnRenamed("node", "line_key")
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
