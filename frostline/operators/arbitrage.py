@@ -260,10 +260,15 @@ def best_with_baselines(economics: DataFrame) -> DataFrame:
     ).select(*economics.columns, F.col("_origin.p").alias("origin_sell_now_profit"))
 
 
-def spoilage_arbitrage(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame) -> DataFrame:
-    """Recommended market per container and the gain over its origin, best gains first."""
+def recommendations(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame) -> DataFrame:
+    """Recommended market per container and the gain over its origin, in no order."""
     economics = market_economics(candidate_markets(spoilage, metadata, markets))
-    return order_recommendations(round_recommendations(best_with_baselines(economics)))
+    return round_recommendations(best_with_baselines(economics))
+
+
+def spoilage_arbitrage(spoilage: DataFrame, metadata: DataFrame, markets: DataFrame) -> DataFrame:
+    """The recommendations, best gains first."""
+    return order_recommendations(recommendations(spoilage, metadata, markets))
 
 
 def nearest_market(spoilage: DataFrame, markets: DataFrame) -> DataFrame:

@@ -214,16 +214,24 @@ def spoilage_arbitrage(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def _recommendations(spark: SparkSession, d: str) -> DataFrame:
+    return arbitrage.recommendations(
+        _spoilage(spark, d),
+        read_table(spark, d, "container_metadata"),
+        read_table(spark, d, "market_price_data"),
+    )
+
+
 def nearest_market(spark: SparkSession, d: str) -> DataFrame:
     return arbitrage.nearest_market(_spoilage(spark, d), read_table(spark, d, "market_price_data"))
 
 
 def market_recommendation_summary(spark: SparkSession, d: str) -> DataFrame:
-    return arbitrage.market_recommendation_summary(spoilage_arbitrage(spark, d))
+    return arbitrage.market_recommendation_summary(_recommendations(spark, d))
 
 
 def arbitrage_by_commodity(spark: SparkSession, d: str) -> DataFrame:
-    return arbitrage.arbitrage_by_commodity(spoilage_arbitrage(spark, d))
+    return arbitrage.arbitrage_by_commodity(_recommendations(spark, d))
 
 
 # Sequences and distributions ---------------------------------------------------------------
