@@ -1,6 +1,7 @@
 """Fuzzy removal of lines that other documents repeat (DataFrame operations only).
 
-Lines get MinHash signatures over character shingles. Lines that agree on a band of their signature
+Equal lines share a key, whatever their length. Lines also get MinHash signatures over character
+shingles. Lines that agree on a band of their signature
 are compared by the exact Jaccard similarity of their shingle sets, similar ones are joined by
 union-find, and each component keeps the line that comes first.
 """
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from frostline.llm.components import connected_components
 from frostline.session import cut_lineage
 
-#: Shorter lines (headings, list marks, brackets) are structure and always stay.
-MIN_CHARS = 30
+#: Lines without a letter or digit (brackets, rules, list marks) are structure and always stay.
+HAS_WORDS = r"[\p{L}\p{N}]"
 SIMILARITY = 0.8
 #: Eight bands of two coordinates: lines of similarity 0.8, whose signatures agree on about 0.72 of
 #: all coordinates, share a band in 997 of 1,000 cases.
@@ -23,8 +24,10 @@ BANDS, ROWS = 8, 2
 COMMON_LINES = 16
 #: 64-bit words of a line's outline, a power of two.
 OUTLINE_WORDS = 8
-#: Signatures take the eight characters from each word's start, or from each character of scripts
-#: that run words together; the exact comparison takes every five characters in a row.
+#: Lines under this length hold few word starts, so their signatures take all exact shingles.
+SHORT_LINE = 40
+#: Signatures of longer lines take the eight characters from each word's start, or from each character
+#: of scripts that run words together; the exact comparison takes every five characters in a row.
 _SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿]))(?=(.{8}))"
 _EXACT_SHINGLES = r"(?=(.{5}))"
 
@@ -41,13 +44,31 @@ def _bands(shingles: str) -> Column:
     return F.array(*(F.expr(f"xxhash64({b}, {', '.join(least[b * ROWS : (b + 1) * ROWS])})") for b in range(BANDS)))
 
 
+def _signed(lines: DataFrame) -> DataFrame:
+    """`lines` with their band values in place of the text; none for lines shorter than a shingle.
+
+    Similar lines differ by a fifth in length at most. Those around SHORT_LINE get bands of both
+    kinds, so two similar lines always have one kind in common. So do lines that repeat themselves,
+    as their length says little about their shingle set.
+    """
+    length = F.length("line")
+    coarse = F.when(length >= SIMILARITY * SHORT_LINE, _hashed_shingles("line", _SIGNATURE_SHINGLES))
+    fine = (length < SHORT_LINE) | (F.size(F.array_distinct("coarse")) < F.size("coarse"))
+    bands = [F.when(F.size(kind) > 0, _bands(kind)).otherwise(F.expr("array()")) for kind in ("coarse", "fine")]
+    return (
+        lines.withColumn("coarse", coarse)
+        .withColumn("fine", F.when(fine, _hashed_shingles("line", _EXACT_SHINGLES)))
+        .select("id", "row_key", "at", "line_key", F.concat(*bands).alias("bands"))
+    )
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, row_key, at, line, line_key) of every line long enough to be compared."""
+    """(id, row_key, at, line, line_key) of every line that holds words."""
     text = F.col(text_col).cast("string")
     return (
         docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row_key"), F.posexplode(F.split(text, "\n")))
         .select("id", "row_key", F.col("pos").alias("at"), F.trim("col").alias("line"))
-        .where(F.length("line") >= MIN_CHARS)
+        .where(F.col("line").rlike(HAS_WORDS))
         .select("*", F.xxhash64("line").alias("line_key"))
     )
 
@@ -125,14 +146,13 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """`docs` with repeated lines taken out of the text, and the column removed_lines.
 
     Of all lines that are equal or similar, directly or through others, the one with the smallest
-    id and place stays. Lines are compared without outer spaces; those under 30 characters stay. Every row stays,
-    its text maybe empty; a null text stays null. Rows equal in id and text are one document: what
+    id and place stays. Lines are compared without outer spaces; those without a letter or
+    digit stay, and those under five characters go only if equal. Every row stays, its text maybe empty; a null text stays null. Rows equal in id and text are one document: what
     stays in one stays in all. An input column named removed_lines is replaced.
     """
     lines = _lines(docs, id_col, text_col)
-    signed = lines.select("id", "row_key", "at", "line_key", _hashed_shingles("line", _SIGNATURE_SHINGLES).alias("h"))
     kinds = cut_lineage(
-        signed.select("id", "row_key", "at", "line_key", _bands("h").alias("bands"))
+        _signed(lines)
         .groupBy("line_key")
         .agg(F.min(F.struct("id", "at", "row_key")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
     )

@@ -132,9 +132,10 @@ def test_one_of_similar_lines_stays(spark):
     common = [_text(draw, 25) for _ in range(4)]
     texts = ["\n".join([_text(draw, 12), _edited(draw, draw.choice(common), 0.03), "{", _text(draw, 30)]) for _ in range(40)]
     texts += [None, "", common[0], "\n".join([common[1]] * 3), "{\n{"]
-    lines = sorted({x.strip() for t in texts if t for x in t.split("\n") if len(x.strip()) >= line_dedup.MIN_CHARS})
+    texts += ["All rights reserved.\nab\n* * *", "(All rights reserved.\nab\n* * *\nabc", "hahahaha", "今天天气很好。", "今天天气很好。"]
+    lines = sorted({x.strip() for t in texts if t for x in t.split("\n") if re.search(r"[^\W_]", x)})
     sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
-    component = dict(zip(lines, _components(sets, lambda a, b: len(a & b) >= 0.8 * len(a | b))))
+    component = dict(zip(lines, _components(sets, lambda a, b: a and len(a & b) >= 0.8 * len(a | b))))
     seen, expected = set(), []
     for text in texts:
         kept = []
