@@ -26,9 +26,10 @@ COMMON_LINES = 16
 OUTLINE_WORDS = 8
 #: Lines under this length hold few word starts, so their signatures take all exact shingles.
 SHORT_LINE = 40
-#: Signatures of longer lines take the eight characters from each word's start, or from each character
-#: of scripts that run words together; the exact comparison takes every five characters in a row.
-_SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿]))(?=(.{8}))"
+#: Signatures of longer lines take the eight characters from each word's start, from each character
+#: of scripts that run words together, and from each character that has eight others without a space
+#: before it, so no stretch of a line goes unsigned. The exact comparison takes every five in a row.
+_SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿])|(?<=\S{8}))(?=(.{8}))"
 _EXACT_SHINGLES = r"(?=(.{5}))"
 
 

@@ -132,7 +132,7 @@ def test_one_of_similar_lines_stays(spark):
     common = [_text(draw, 25) for _ in range(4)]
     texts = ["\n".join([_text(draw, 12), _edited(draw, draw.choice(common), 0.03), "{", _text(draw, 30)]) for _ in range(40)]
     texts += [None, "", common[0], "\n".join([common[1]] * 3), "{\n{"]
-    texts += ["All rights reserved.\nab\n* * *", "(All rights reserved.\nab\n* * *\nabc", "hahahaha", "今天天气很好。", "今天天气很好。"]
+    texts += ["All rights reserved.\nab\n* * *", "(All rights reserved.\nab\n* * *\nabc", "hahahaha", "haha" * 20, "今天天气很好。", "今天天气很好。"]
     lines = sorted({x.strip() for t in texts if t for x in t.split("\n") if re.search(r"[^\W_]", x)})
     sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
     component = dict(zip(lines, _components(sets, lambda a, b: a and len(a & b) >= 0.8 * len(a | b))))
@@ -150,6 +150,15 @@ def test_one_of_similar_lines_stays(spark):
     assert found[43]["removed_lines"] in (2, 3) and found[40]["removed_lines"] == 0
 
 
+@pytest.mark.parametrize("letters", ["กขคงจฉชซญดตถทธนบปผฝพ", "abcdefghijklmnopqrst"])
+def test_similar_lines_without_spaces_meet(spark, letters):
+    draw = random.Random(13)
+    lines = ["".join(draw.choices(letters, k=90)) for _ in range(20)]
+    docs = _docs(spark, lines + [letters[:2] + line[2:] for line in lines])
+    removed = {r["doc_id"]: r["removed_lines"] for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert [removed[i] for i in range(40)] == [0] * 20 + [1] * 20
+
+
 def test_shards_have_equal_bytes_and_full_slots(spark, texts):
     copies = ["the same text again"] * 400
     texts = texts + copies + [_text(random.Random(i), 30) for i in range(600)]
