@@ -8,10 +8,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-#: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|svg|iframe|title|textarea|select|button|object|math"
+#: Elements whose content is never text of the page. Annotations repeat a formula in another notation.
+_SILENT = "script|style|noscript|template|svg|iframe|title|textarea|select|button|object|annotation-xml|annotation"
 _PIECE = re.compile(
-    rf"<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
+    # Only elements of SVG and MathML can end at their own "/>"; HTML ignores the slash in others.
+    r"<(?:svg|annotation-xml|annotation)(?=[\s/])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<!--.*?(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
@@ -22,7 +24,9 @@ _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements inside a line of text. All others start and end a block.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split()
+    "a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br"
+    " math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle"
+    " msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends an open element of these, as end tags may be left out.
@@ -95,7 +99,7 @@ def parse_page(source: str) -> Page:
         if tag in INLINE:
             if tag == "a":
                 link_from = -1 if closing else at
-            elif tag == "br":
+            elif tag in ("br", "mtd"):
                 parts.append(" ")
             continue
         end_block()

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from frostline.llm.html_nodes import parse_page
 from frostline.llm.main_text import extract_main_text, train_element_model
 from frostline.llm.packing import best_fit, pack_documents
 from frostline.llm.token_files import BLOCK, decode_blocks, encode_blocks, token_digests, write_token_files
@@ -102,6 +103,15 @@ def test_main_text_of_other_layouts(spark):
     assert [found[i] for i in range(len(pages))] == list(pages.values())
 
 
+def test_graphics_and_formulas_leave_the_text_whole():
+    source = (
+        '<p>One <svg class="a>b"/>two</p><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>'
+        '<annotation encoding="application/x-tex">x=2</annotation></semantics></math> hold.</p>'
+        '<p><svg viewBox="0 0 1 1"><text>drawn</text></svg>Three</p><p>Four<math/></p>'
+    )
+    assert [text for _, text, _ in parse_page(source).blocks] == ["One two", "Let x=2 hold.", "Three", "Four"]
+
+
 def test_addresses(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     cases = {
