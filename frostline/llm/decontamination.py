@@ -13,32 +13,48 @@ from pyspark.sql import functions as F
 
 from frostline.session import cut_lineage
 
-#: Places of a window whose words count (1) or are ignored (0).
-MASKS = ("11010011011", "10111001101")
-SPAN = len(MASKS[0])
+#: Masks by the least number of words of the items they are for. Places of a window count (1) or are
+#: ignored (0). Half of an item of 22 words fills a window of eleven; the masks from seven words on
+#: find any run of five and any seven words of which one was changed; shorter items must be whole.
+MASKS = {
+    3: ("111",), 4: ("1111",), 5: ("11111",), 6: ("111111",),
+    7: ("11111", "1100111", "1111001"),
+    22: ("11010011011", "10111001101"),
+}
 #: A passage is a leak when this share of the item's words, or this many words, are the same.
 LEAK_SHARE = 0.5
 LEAK_WORDS = 13
+#: Half of a short item is a leak only with this many equal words; still shorter items must be whole.
+SHORT_LEAK_WORDS = 6
+#: Shorter items are names and answers, which texts share by chance.
+LEAST_WORDS = 3
+#: Scripts without spaces (Thai to Burmese, Khmer, Chinese and Japanese): each letter is a word, two
+#: of which weigh as much as one of other scripts.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u312F\u3190-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_WORD = rf"[\p{{L}}\p{{N}}&&[{_UNSPACED}]]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
 #: Benchmark seeds are broadcast up to this number (16 bytes each), and joined by shuffle beyond it.
 BROADCAST_SEEDS = 2_000_000
 
 
+def _found_words(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased; single letters in scripts without spaces."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(_WORD), F.lit(0))
+
+
 def _words(text: Column) -> Column:
-    """Hashes of the runs of letters and digits, lower-cased."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    return F.transform(F.split(plain, " "), lambda w: F.xxhash64(w))
+    return F.transform(_found_words(text), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str) -> Column:
-    """Seed values of all windows, those of the first mask before those of the second."""
+def _seeds(words: str, least: int) -> Column:
+    """Seed values by the masks for items of `least` words: one per mask and word, null past the end."""
 
     def windows(mask: str, salt: int) -> Column:
-        places = [f"element_at({words}, i + {k})" for k, use in enumerate(mask) if use == "1"]
+        places = [f"get({words}, i + {k})" for k, use in enumerate(mask) if use == "1"]
         return F.expr(
-            f"transform(sequence(1, size({words}) - {SPAN - 1}), i -> xxhash64({salt}, {', '.join(places)}))"
+            f"transform({words}, (w, i) -> if(i + {len(mask)} <= size({words}), xxhash64({least}, {salt}, {', '.join(places)}), NULL))"
         )
 
-    return F.concat(*(windows(mask, salt) for salt, mask in enumerate(MASKS)))
+    return F.concat(*(windows(mask, salt) for salt, mask in enumerate(MASKS[least])))
 
 
 def benchmark_overlaps(
@@ -52,24 +68,42 @@ def benchmark_overlaps(
     """Documents that hold a passage of a benchmark item.
 
     Returns one row per document and item: (`id_col`, `item_id_col`, matched_words, item_words), for
-    the alignment with the most equal words, where these are half of the item or 13 words or more.
-    Words are lower-cased runs of letters and digits. Items and documents of under eleven words hold
-    no window and are never reported, nor are null texts and rows with a null id.
+    the alignment with the most equal words, where these are half of the item and at least six words,
+    or 13 words, or the whole item. Words are lower-cased runs of letters and digits; in scripts
+    without spaces each letter is one, and twice as many are needed. Items of one or two words are
+    never reported, nor are null texts and rows with a null id.
     """
+    found = benchmark.select(F.col(item_id_col).alias("item"), _found_words(F.col(item_text_col)).alias("found"))
+    single = F.size(F.filter("found", lambda w: w.rlike(f"^[{_UNSPACED}]")))
+    kind = F.lit(None).cast("int")
+    for least in MASKS:
+        kind = F.when(F.size("item_words") >= least, least).otherwise(kind)
     items = cut_lineage(
-        benchmark.select(F.col(item_id_col).alias("item"), _words(F.col(item_text_col)).alias("item_words"))
-        .where(f"item IS NOT NULL AND size(item_words) >= {SPAN}")
+        found.select("item", F.transform("found", lambda w: F.xxhash64(w)).alias("item_words"), (F.size("found") - single / 2).alias("weight"))
+        .where(f"item IS NOT NULL AND weight >= {LEAST_WORDS}")
+        .withColumn("kind", kind)
+        .withColumn("letters", F.size("item_words") / F.col("weight"))
+        .withColumn("needed", F.expr(
+            f"least(size(item_words), {LEAK_WORDS} * letters, greatest({LEAK_SHARE} * size(item_words), {SHORT_LEAK_WORDS} * letters))"
+        ))
     )
-    texts = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words")).where(
-        f"id IS NOT NULL AND size(words) >= {SPAN}"
+    texts = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words")).where("id IS NOT NULL AND size(words) > 0")
+    # Documents only need seeds of the kinds that the benchmark has.
+    kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect()) or [max(MASKS)]
+    own_seeds = F.lit(None).cast("array<bigint>")
+    for least in kinds:
+        own_seeds = F.when(F.col("kind") == least, _seeds("item_words", least)).otherwise(own_seeds)
+    item_seeds = (
+        items.select("item", F.size("item_words").alias("length"), F.posexplode(own_seeds))
+        .where("col IS NOT NULL")
+        .selectExpr("item", "pos % length AS item_at", "col AS seed")
     )
-    item_seeds = items.select("item", F.size("item_words").alias("length"), F.posexplode(_seeds("item_words")))
-    item_seeds = item_seeds.selectExpr("item", f"pos % (length - {SPAN - 1}) AS item_at", "col AS seed")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hits = (
-        texts.select("id", F.size("words").alias("length"), F.posexplode(_seeds("words")))
-        .selectExpr("id", f"pos % (length - {SPAN - 1}) AS at", "col AS seed")
+        texts.select("id", F.size("words").alias("length"), F.posexplode(F.concat(*(_seeds("words", least) for least in kinds))))
+        .where("col IS NOT NULL")
+        .selectExpr("id", "pos % length AS at", "col AS seed")
         .join(item_seeds, "seed")
         .selectExpr("id", "item", "at - item_at AS shift")
         .distinct()
@@ -82,8 +116,8 @@ def benchmark_overlaps(
     return (
         hits.join(texts, "id")
         .join(items, "item")
-        .select("id", "item", same.alias("matched"), F.size("item_words").alias("length"))
-        .where((F.col("matched") >= F.col("length") * LEAK_SHARE) | (F.col("matched") >= LEAK_WORDS))
+        .select("id", "item", same.alias("matched"), F.size("item_words").alias("length"), "needed")
+        .where("matched >= needed - 1e-6")
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_id_col))
         .agg(F.max("matched").alias("matched_words"), F.first("length").alias("item_words"))
     )

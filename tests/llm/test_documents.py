@@ -127,6 +127,24 @@ def test_leaks_survive_substitutions(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == list(range(20, 43))
 
 
+def test_short_items_leak_whole_by_half_or_with_a_changed_word(spark):
+    draw = random.Random(10)
+    items = [_text(draw, n) for n in (3, 5, 7, 9, 11, 12, 16, 21)] + ["水的化学式是什么东西呢", "กขคงจฉชซญดตถทธนบ"]
+    around = [(_text(draw, 20), _text(draw, 20)) for _ in range(60)]
+    whole = [(i, f"{a} {t}. {b}") for i, (t, (a, b)) in enumerate(zip(items, around))]
+    whole[8] = (8, "请问水的化学式是什么东西呢谢谢")
+    changed = []
+    for i in range(2, 8):
+        words = items[i].split()
+        changed += [(i, " ".join([around[i][0], *words[:k], "changed", *words[k + 1 :], around[i][1]])) for k in range(len(words))]
+    half = [(i, f"{around[i][0]} {' '.join(items[i].split()[: (len(items[i].split()) + 1) // 2])} {around[i][1]}") for i in range(4, 8)]
+    clean = [(None, f"{around[i][0]} {' '.join(items[i].split()[:-1])}") for i in (0, 1)] + [(None, "水的化学课")]
+    cases = whole + changed + half + clean
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(_docs(spark, [t for _, t in cases]), benchmark).collect()}
+    assert found == {(k, i) for k, (i, _) in enumerate(cases) if i is not None}
+
+
 def test_one_of_similar_lines_stays(spark):
     draw = random.Random(12)
     common = [_text(draw, 25) for _ in range(4)]
