@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those left without text go."""
-    left = deduplicate_lines(docs).where("trim(text) <> ''")
+    left = deduplicate_lines(docs).where(F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

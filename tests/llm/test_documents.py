@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from frostline.llm import line_dedup
 from frostline.llm.decontamination import benchmark_overlaps, without_leaks
 from frostline.llm.near_duplicates import near_duplicates
@@ -200,3 +201,10 @@ def test_empty_tables_give_empty_results(spark):
         quality_rules(docs, choose_cutoffs(docs, labels)), score_quality(docs, train_neighbour_vote(docs, labels)),
     ):
         assert result.count() == 0
+
+
+def test_documents_left_as_blank_lines_go(spark):
+    texts = ["one line\n\nanother line\n\nthird one", "one line\n\nanother line\n \nthird one", "one line\nand its own"]
+    docs = _docs(spark, texts).selectExpr("doc_id", "text", "0L AS n_chars")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: texts[0], 2: "and its own"}
