@@ -8,6 +8,8 @@ in the stretch but not in the count.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ MASKS = {
     7: ("11111", "1100111", "1111001"),
     22: ("11010011011", "10111001101"),
 }
-#: A passage is a leak when this share of the item's words, or this many words, are the same.
+#: A passage is a leak when this share of the item's words are the same, or this many words within a
+#: stretch of the item of which they are this share.
 LEAK_SHARE = 0.5
 LEAK_WORDS = 13
 #: Half of a short item is a leak only with this many equal words; still shorter items must be whole.
@@ -45,13 +48,20 @@ def _words(text: Column) -> Column:
     return F.transform(_found_words(text), lambda w: F.xxhash64(w))
 
 
+def _with_pairs(texts: DataFrame, words: str) -> DataFrame:
+    """`texts` with hashes of every two words in a row, which seeds take in place of both."""
+    return texts.withColumn("pairs", F.expr(f"transform({words}, (w, i) -> xxhash64(w, get({words}, i + 1)))"))
+
+
 def _seeds(words: str, least: int) -> Column:
     """Seed values by the masks for items of `least` words: one per mask and word, null past the end."""
 
     def windows(mask: str, salt: int) -> Column:
-        places = [f"get({words}, i + {k})" for k, use in enumerate(mask) if use == "1"]
+        places = [
+            f"get({'pairs' if len(run[0]) == 2 else words}, i + {run.start()})" for run in re.finditer("11|1", mask)
+        ]
         return F.expr(
-            f"transform({words}, (w, i) -> if(i + {len(mask)} <= size({words}), xxhash64({least}, {salt}, {', '.join(places)}), NULL))"
+            f"transform({words}, (w, i) -> if(i + {len(mask)} <= size({words}), xxhash64({100 * least + salt}L, {', '.join(places)}), NULL))"
         )
 
     return F.concat(*(windows(mask, salt) for salt, mask in enumerate(MASKS[least])))
@@ -69,7 +79,7 @@ def benchmark_overlaps(
 
     Returns one row per document and item: (`id_col`, `item_id_col`, matched_words, item_words), for
     the alignment with the most equal words, where these are half of the item and at least six words,
-    or 13 words, or the whole item. Words are lower-cased runs of letters and digits; in scripts
+    or 13 of 26 words in a row, or the whole item. Words are lower-cased runs of letters and digits; in scripts
     without spaces each letter is one, and twice as many are needed. Items of one or two words are
     never reported, nor are null texts and rows with a null id.
     """
@@ -83,25 +93,24 @@ def benchmark_overlaps(
         .where(f"item IS NOT NULL AND weight >= {LEAST_WORDS}")
         .withColumn("kind", kind)
         .withColumn("letters", F.size("item_words") / F.col("weight"))
-        .withColumn("needed", F.expr(
-            f"least(size(item_words), {LEAK_WORDS} * letters, greatest({LEAK_SHARE} * size(item_words), {SHORT_LEAK_WORDS} * letters))"
-        ))
+        .withColumn("needed", F.expr(f"least(size(item_words), greatest({LEAK_SHARE} * size(item_words), {SHORT_LEAK_WORDS} * letters))"))
+        .withColumn("dense", F.expr(f"CAST(ceil({LEAK_WORDS} * letters) AS INT)"))
     )
-    texts = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words")).where("id IS NOT NULL AND size(words) > 0")
+    texts = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words")).where("id IS NOT NULL")
     # Documents only need seeds of the kinds that the benchmark has.
     kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect()) or [max(MASKS)]
     own_seeds = F.lit(None).cast("array<bigint>")
     for least in kinds:
         own_seeds = F.when(F.col("kind") == least, _seeds("item_words", least)).otherwise(own_seeds)
     item_seeds = (
-        items.select("item", F.size("item_words").alias("length"), F.posexplode(own_seeds))
+        _with_pairs(items, "item_words").select("item", F.size("item_words").alias("length"), F.posexplode(own_seeds))
         .where("col IS NOT NULL")
         .selectExpr("item", "pos % length AS item_at", "col AS seed")
     )
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hits = (
-        texts.select("id", F.size("words").alias("length"), F.posexplode(F.concat(*(_seeds("words", least) for least in kinds))))
+        _with_pairs(texts, "words").select("id", F.size("words").alias("length"), F.posexplode(F.concat(*(_seeds("words", least) for least in kinds))))
         .where("col IS NOT NULL")
         .selectExpr("id", "pos % length AS at", "col AS seed")
         .join(item_seeds, "seed")
@@ -110,14 +119,17 @@ def benchmark_overlaps(
     )
     hits = cut_lineage(hits)
     same = F.expr(
-        "size(filter(sequence(greatest(0, -shift), least(size(item_words), size(words) - shift) - 1),"
-        " i -> item_words[i] = words[i + shift]))"
+        "filter(sequence(greatest(0, -shift), least(size(item_words), size(words) - shift) - 1),"
+        " i -> item_words[i] = words[i + shift])"
     )
+    # Over a long item, common words coincide by chance; a passage has its equal words close together.
+    close = F.expr(f"exists(transform(same, (at, k) -> get(same, k + dense - 1) - at), d -> coalesce(d < dense / {LEAK_SHARE}, false))")
     return (
         hits.join(texts, "id")
         .join(items, "item")
-        .select("id", "item", same.alias("matched"), F.size("item_words").alias("length"), "needed")
-        .where("matched >= needed - 1e-6")
+        .select("id", "item", same.alias("same"), F.size("item_words").alias("length"), "needed", "dense")
+        .withColumn("matched", F.size("same"))
+        .where((F.col("matched") >= F.col("needed") - 1e-6) | close)
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_id_col))
         .agg(F.max("matched").alias("matched_words"), F.first("length").alias("item_words"))
     )

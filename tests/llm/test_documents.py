@@ -146,6 +146,16 @@ def test_short_items_leak_whole_by_half_or_with_a_changed_word(spark):
     assert found == {(k, i) for k, (i, _) in enumerate(cases) if i is not None}
 
 
+def test_scattered_equal_words_are_no_leak(spark):
+    draw = random.Random(11)
+    item, other = _text(draw, 400).split(), _text(draw, 400).split()
+    scattered = [w if i < 11 or i % 30 == 0 else o for i, (w, o) in enumerate(zip(item, other))]
+    passage = other[:50] + item[200:213] + other[50:]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = benchmark_overlaps(_docs(spark, [" ".join(scattered), " ".join(passage)]), benchmark).collect()
+    assert [r["doc_id"] for r in found] == [1]
+
+
 def test_one_of_similar_lines_stays(spark):
     draw = random.Random(12)
     common = [_text(draw, 25) for _ in range(4)]
