@@ -68,7 +68,7 @@ class Words:
         """Hash of the `size` words from each word on; those that pass a text's end mean nothing."""
         n = len(self.hashes)
         out = np.zeros(n, np.uint64)
-        for k in range(size):
+        for k in range(min(size, n)):
             out[: n - k] = mix(out[: n - k] * _STEP + self.hashes[k:])
         return out
 

@@ -218,3 +218,13 @@ def test_documents_left_as_blank_lines_go(spark):
     docs = _docs(spark, texts).selectExpr("doc_id", "text", "0L AS n_chars")
     left = {r["doc_id"]: r["text"] for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
     assert left == {0: texts[0], 2: "and its own"}
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["one"], ["two words"], ["three short words"], ["a b c d"], [None, "x y", "z"]])
+def test_batches_with_few_words(spark, texts):
+    """Batches whose texts hold fewer words in all than a shingle."""
+    docs = _docs(spark, texts).coalesce(1)
+    found = near_duplicates(docs, words_per_shingle=5).collect()
+    assert sorted(r.n_shingles for r in found) == sorted(int(bool((t or "").split())) for t in texts)
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality_rules(docs, choose_cutoffs(docs, labels)).where("quality.base_failed").count() == len(texts)
