@@ -20,6 +20,7 @@ from frostline.llm.quality_rules import choose_cutoffs, quality_rules
 from frostline.llm.sharding import shard_by_bytes
 from frostline.llm.token_files import token_digests, write_token_files
 from frostline.llm.url_filter import judge_addresses
+from frostline.llm.whitening import whiten
 from frostline.session import work_path
 
 #: Share of documents, by hashed id, that models never see.
@@ -108,3 +109,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", digest.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen strongest whitened components of every embedding."""
+    return whiten(_table(spark, tables_dir, "embeddings"), components=16, scale=64, offset=1_000_000)
