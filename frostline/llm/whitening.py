@@ -60,20 +60,26 @@ class _Centre:
         return [int(s) if s < 1 << 63 else None for s in sums]
 
 
-def _summed(fit: DataFrame, size: int, cells) -> np.ndarray | list:
-    """Sum over all tasks of what `cells` gives for the grid vectors of one; a few numbers per task."""
+def _summed(fit: DataFrame, size: int, matrix) -> np.ndarray:
+    """Sum over all tasks of the matrix that `matrix` makes of a task's grid vectors.
+
+    A task gives one row per line of its matrix, and Spark sums those column by column.
+    """
+    like = matrix(np.zeros((0, size), np.int64))
+    width = like.shape[1]
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in _runs(batches, size):
             values = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<i4").reshape(-1, size).astype(np.int64)
-            total = cells(values) if total is None else total + cells(values)
+            total = matrix(values) if total is None else total + matrix(values)
         if total is not None:
-            yield pa.record_batch({"cell": np.arange(total.size, dtype=np.int32), "value": total.reshape(-1)})
+            ends = np.arange(0, total.size + 1, width, dtype=np.int32)
+            yield pa.record_batch({"line": np.arange(len(total), dtype=np.int32), "cells": pa.ListArray.from_arrays(ends, total.reshape(-1))})
 
-    kind = "long" if cells(np.zeros((0, size), np.int64)).dtype.kind == "i" else "double"
-    sums = fit.mapInArrow(partial, f"cell int, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
-    return sums.orderBy("cell").toArrow()["value"].to_numpy()
+    lines = fit.mapInArrow(partial, f"line int, cells array<{'long' if like.dtype.kind == 'i' else 'double'}>")
+    sums = lines.groupBy("line").agg(*[F.sum(F.col("cells")[j]).alias(f"c{j}") for j in range(width)]).orderBy("line").toArrow()
+    return np.column_stack([sums[f"c{j}"].to_numpy() for j in range(width)])
 
 
 def cholesky_factor(matrix: np.ndarray) -> np.ndarray:
@@ -168,20 +174,20 @@ def whiten(
     n = fit.count()
     if n == 0:
         return nothing
-    centre = _Centre(n, [int(t) for t in _summed(fit, size, lambda values: values.sum(axis=0))])
+    centre = _Centre(n, _summed(fit, size, lambda values: values.sum(axis=0, keepdims=True))[0].tolist())
 
     def scatter(values: np.ndarray, basis: np.ndarray | None = None) -> np.ndarray:
         centred = centre.centred(values) if basis is None else centre.centred(values) @ basis
         return centred.T @ centred
 
-    covariance = _summed(fit, size, scatter).reshape(size, size) / n
+    covariance = _summed(fit, size, scatter) / n
     variances, directions = principal_components(covariance)
     kept = min(components, len(variances))
     if kept == 0:
         return nothing
     basis = directions[:, :kept] / np.sqrt(variances[:kept])
     explained = variances[:kept] / np.trace(covariance)
-    identity_error = np.abs(_summed(fit, size, lambda v: scatter(v, basis)).reshape(kept, kept) / n - np.eye(kept)).max()
+    identity_error = np.abs(_summed(fit, size, lambda v: scatter(v, basis)) / n - np.eye(kept)).max()
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _runs(batches, size):
