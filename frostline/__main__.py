@@ -1,11 +1,13 @@
-"""Command line: run a named query or the nightly chain against stored tables.
+"""Command line: run a named query, the nightly chain, or a live job.
 
     python -m frostline query spoilage_arbitrage --tables /data/tables --out /data/out/arbitrage
     python -m frostline nightly --tables /data/tables --root /shared/nightly \\
         --kafka-servers broker:9092 --topic sensor_data
     python -m frostline nightly --tables /data/tables --root /shared/nightly --topic-folder /landing/topic
+    python -m frostline board --tables /data/tables --root /shared/board --topic-folder /landing/topic --zone +08:00
 
-Without ``--out`` a query prints its first rows. Spark settings come from the usual
+Without ``--out`` a query prints its first rows. ``board`` runs until it is stopped and goes on from there the
+next time; with ``--until-caught-up`` it ends when it has read all records published so far. Spark settings come from the usual
 ``spark-submit`` configuration; ``--master`` is only needed outside ``spark-submit``.
 """
 
@@ -16,7 +18,12 @@ import os
 import sys
 
 from frostline import queries
+from frostline.plans import jobs
 from frostline.session import build_session
+from frostline.sources.messages import read_topic
+from frostline.sources.tables import read_table
+from frostline.streaming.board import DEVICE_ZONE, run_board
+from frostline.streaming.sources import topic_mirror_stream
 
 
 def _query_names() -> list[str]:
@@ -40,12 +47,42 @@ def _parser() -> argparse.ArgumentParser:
     n = sub.add_parser("nightly", help="ingest the topic, rebuild marts, test, refresh scores")
     n.add_argument("--tables", required=True, help="folder holding the dimension tables")
     n.add_argument("--root", required=True, help="shared folder for landed data and outputs")
-    n.add_argument("--kafka-servers", default=None)
-    n.add_argument("--topic", default=None)
-    n.add_argument("--topic-folder", default=None, help="folder of topic record files")
+    _add_topic(n)
+    b = sub.add_parser("board", help="consume the topic and keep the operations board current")
+    b.add_argument("--tables", required=True, help="folder holding the dimension tables")
+    b.add_argument("--root", required=True, help="shared folder for landed records, the board and progress")
+    b.add_argument("--zone", default=DEVICE_ZONE, help="zone of device clock texts that name none (default %(default)s)")
+    b.add_argument("--interval", default="10 seconds", help="time between updates (default %(default)s)")
+    b.add_argument("--until-caught-up", action="store_true", help="stop once all records so far are on the board")
+    _add_topic(b)
     return p
 
 
+def _add_topic(p: argparse.ArgumentParser) -> None:
+    p.add_argument("--kafka-servers", default=None)
+    p.add_argument("--topic", default=None)
+    p.add_argument("--topic-folder", default=None, help="folder of topic record files")
+
+
+def _records(spark, args):
+    """The stream of topic records that the options name; None if they name none."""
+    if args.topic_folder:
+        return topic_mirror_stream(spark, args.topic_folder)
+    if args.kafka_servers and args.topic:
+        return read_topic(spark, args.kafka_servers, args.topic)
+    print(f"{args.command} needs --topic-folder, or --kafka-servers with --topic", file=sys.stderr)
+    return None
+
+
+def _run_board(spark, args) -> int:
+    records = _records(spark, args)
+    if records is None:
+        return 2
+    dimensions = [read_table(spark, args.tables, name) for name in ("spoilage_reference", "container_metadata", "market_price_data")]
+    run_board(spark, records, args.root, *dimensions, args.zone, args.until_caught_up, args.interval)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("frostline", master=args.master)
@@ -56,17 +93,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(20, truncate=False)
         return 0
-    from frostline.plans import jobs
-    from frostline.sources.messages import read_topic
-    from frostline.sources.tables import read_table
-    from frostline.streaming.sources import topic_mirror_stream
-
-    if args.topic_folder:
-        records = topic_mirror_stream(spark, args.topic_folder)
-    elif args.kafka_servers and args.topic:
-        records = read_topic(spark, args.kafka_servers, args.topic)
-    else:
-        print("nightly needs --topic-folder, or --kafka-servers with --topic", file=sys.stderr)
+    if args.command == "board":
+        return _run_board(spark, args)
+    records = _records(spark, args)
+    if records is None:
         return 2
     r = args.root
     paths = jobs.NightlyPaths(

@@ -120,6 +120,18 @@ def time_to_spoilage(state: DataFrame, spoilage_reference: DataFrame) -> DataFra
     )
 
 
+def score_every_container(state: DataFrame, spoilage_reference: DataFrame) -> DataFrame:
+    """As :func:`time_to_spoilage`, with containers whose commodity has no rule kept.
+
+    ``has_rule`` tells them apart; their scores are NULL.
+    """
+    rules = bounded_broadcast(spoilage_reference.withColumn("has_rule", F.lit(True)))
+    scored = score_spoilage(with_deviations(state.join(rules, "commodity_type", "left")))
+    known = F.coalesce(F.col("has_rule"), F.lit(False))
+    own = [F.when(known, F.col(c)).alias(c) if c in ("spoilage_pct", "risk_level") else F.col(c) for c in SPOILAGE_COLUMNS]
+    return scored.select(*own, known.alias("has_rule"))
+
+
 def risk_tier_summary(spoilage: DataFrame) -> DataFrame:
     """Containers per (commodity, risk tier) with mean and maximum spoilage."""
     return spoilage.groupBy("commodity_type", "risk_level").agg(

@@ -1,10 +1,8 @@
 """Live aggregates from the telemetry stream: summaries, container state, scores and windows.
 
 Streaming aggregations keep their state in the checkpoint's state store and emit changed groups
-in update mode. Each micro-batch of changed groups is upserted into a versioned table keyed by
-the epoch id, so a micro-batch replayed after a restart changes nothing. Rewriting the table per
-micro-batch costs one pass over the table; with a table format that supports MERGE the same
-``foreachBatch`` would merge instead.
+in update mode. Each micro-batch of changed groups is applied to a keyed table under its epoch id,
+so a micro-batch replayed after a restart changes nothing. Only the changed rows are written.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.operators import spoilage, state
-from frostline.plans.upsert import upsert_batch
-from frostline.plans.versioned import VersionedTable
+from frostline.plans.keyed import KeyedTable
 from frostline.sources import messages
 
 WINDOW_KEYS = ["container_id", "window_start"]
@@ -37,19 +34,9 @@ def _start(agg: DataFrame, checkpoint: str, handler, available_now: bool) -> Str
     return writer.start()
 
 
-def _upserter(spark: SparkSession, store_root: str, keys, transform=None, delete_keys=None):
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        rows = transform(batch) if transform else batch
-        upsert_batch(
-            spark,
-            store_root,
-            batch_id,
-            rows,
-            keys,
-            delete_keys(batch) if delete_keys else None,
-        )
-
-    return handle
+def _upserter(spark: SparkSession, store_root: str, keys: list[str]):
+    table = KeyedTable(spark, store_root, keys)
+    return lambda batch, batch_id: table.apply(batch_id, batch)
 
 
 def start_commodity_summary(
@@ -68,7 +55,7 @@ def start_commodity_summary(
 
 
 def read_commodity_summary(spark: SparkSession, store_root: str) -> DataFrame:
-    t = VersionedTable(spark, store_root).read()
+    t = KeyedTable(spark, store_root, ["commodity_type"]).read()
     return t.select(
         "commodity_type",
         (F.col("sum_temperature") / F.col("n_temperature")).alias("avg_temperature"),
@@ -92,7 +79,7 @@ def start_container_state(
 
 
 def read_container_state(spark: SparkSession, store_root: str) -> DataFrame:
-    return state.finish_state(VersionedTable(spark, store_root).read())
+    return state.finish_state(KeyedTable(spark, store_root, ["container_id"]).read())
 
 
 SCORE_COLUMNS = [
@@ -117,19 +104,17 @@ def start_spoilage_scores(
 
     Containers whose current commodity has no rule are removed from the score table.
     """
-    rules = spoilage_reference
+    table = KeyedTable(spark, store_root, ["container_id"])
 
-    def score(batch: DataFrame) -> DataFrame:
-        return spoilage.time_to_spoilage(state.finish_state(batch), rules).select(*SCORE_COLUMNS)
+    def score(batch: DataFrame, batch_id: str) -> None:
+        scored = spoilage.score_every_container(state.finish_state(batch), spoilage_reference)
+        table.apply(batch_id, scored.select(*SCORE_COLUMNS, "has_rule"), deleted=~F.col("has_rule"))
 
-    handler = _upserter(
-        spark, store_root, ["container_id"], transform=score, delete_keys=lambda b: b.select("container_id")
-    )
-    return _start(_state_agg(records), checkpoint, handler, available_now)
+    return _start(_state_agg(records), checkpoint, score, available_now)
 
 
 def read_spoilage_scores(spark: SparkSession, store_root: str) -> DataFrame:
-    return VersionedTable(spark, store_root).read().select(*SCORE_COLUMNS)
+    return KeyedTable(spark, store_root, ["container_id"]).read().select(*SCORE_COLUMNS)
 
 
 def _hourly(readings: DataFrame, threshold: float) -> DataFrame:
@@ -170,7 +155,7 @@ def start_windowed_alert_counts(
 
 
 def read_windowed_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    return VersionedTable(spark, store_root).read().select(
+    return KeyedTable(spark, store_root, WINDOW_KEYS).read().select(
         "container_id", "window_start", "window_end",
         F.col("readings").cast("long").alias("readings"),
         F.col("alerts").cast("long").alias("alerts"),
