@@ -95,10 +95,14 @@ def _markets_for_join(markets: DataFrame) -> DataFrame:
 
 
 def candidate_markets(
-    spoilage: DataFrame, metadata: DataFrame, markets: DataFrame
+    spoilage: DataFrame, metadata: DataFrame, markets: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Every assessed, registered container paired with every market trading its commodity."""
+    """Every assessed, registered container paired with every market trading its commodity.
+
+    Columns of ``spoilage`` named in ``keep`` are carried along.
+    """
     containers = spoilage.select(
+        *keep,
         "container_id",
         "commodity_type",
         "risk_level",
@@ -120,7 +124,7 @@ def candidate_markets(
             F.col("market_lat"),
             F.col("market_lon"),
         ),
-    ).select(*CANDIDATE_COLUMNS)
+    ).select(*keep, *CANDIDATE_COLUMNS)
 
 
 def market_economics(candidates: DataFrame) -> DataFrame:

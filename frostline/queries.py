@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from frostline.operators import (
     arbitrage,
     learning,
+    loads,
     marts,
     merge,
     quality,
@@ -22,6 +23,7 @@ from frostline.operators import (
     sketches,
     spoilage,
     state,
+    visits,
 )
 from frostline.operators.joins import spread_for_cpu
 from frostline.plans import incremental, jobs
@@ -261,6 +263,14 @@ def time_out_of_band(spark: SparkSession, d: str) -> DataFrame:
     return sequences.time_out_of_band(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
 
 
+def load_spoilage(spark: SparkSession, d: str) -> DataFrame:
+    return loads.load_spoilage(_raw(spark, d), read_table(spark, d, "spoilage_reference"))
+
+
+def market_visits(spark: SparkSession, d: str) -> DataFrame:
+    return visits.market_visits(_raw(spark, d), read_table(spark, d, "market_price_data"))
+
+
 def approx_distinct_containers_daily(spark: SparkSession, d: str) -> DataFrame:
     return sketches.approx_distinct_containers_daily(_raw(spark, d))
 
@@ -422,6 +432,15 @@ def risk_tier_changes(spark: SparkSession, d: str) -> DataFrame:
     return replay.risk_tier_changes(spoilage_as_of_daily(spark, d))
 
 
+def recommendation_history(spark: SparkSession, d: str) -> DataFrame:
+    return replay.recommendation_history(
+        _raw(spark, d),
+        read_table(spark, d, "spoilage_reference"),
+        read_table(spark, d, "container_metadata"),
+        read_table(spark, d, "market_price_data"),
+    )
+
+
 # Models ------------------------------------------------------------------------------------
 
 

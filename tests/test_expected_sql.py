@@ -3,7 +3,7 @@
 import pytest
 
 from frostline import queries as q
-from frostline.operators import arbitrage, marts, quality, sequences, sketches, spoilage, state
+from frostline.operators import arbitrage, loads, marts, quality, replay, sequences, sketches, spoilage, state, visits
 from frostline.sources import messages
 from tests.compare import diff, duckdb_for
 
@@ -50,6 +50,9 @@ CASES = [
     (q.temperature_rolling_mean, sequences.TEMPERATURE_ROLLING_MEAN_SQL),
     (q.excursion_episodes, sequences.EXCURSION_EPISODES_SQL),
     (q.time_out_of_band, sequences.TIME_OUT_OF_BAND_SQL),
+    (q.load_spoilage, loads.LOAD_SPOILAGE_SQL),
+    (q.market_visits, visits.MARKET_VISITS_SQL),
+    (q.recommendation_history, replay.RECOMMENDATION_HISTORY_SQL),
     (q.exact_temperature_percentiles, sketches.EXACT_TEMPERATURE_PERCENTILES_SQL),
     (q.resent_messages, messages.RESENT_MESSAGES_SQL),
 ]
