@@ -155,6 +155,34 @@ def _odd_text_rows(spark):
     return readings_df(spark, rows)
 
 
+def test_csv_columns_follow_each_file_s_header(spark):
+    """Made-up files: columns in another order, quoted names, a column missing, and no first line."""
+    row = {"timestamp": "2026-03-02T00:00:00Z", "container_id": "C1", "commodity_type": "Dairy", "temperature_c": "4", "humidity_pct": "80",
+           "gps_lat": "1", "gps_lon": "2", "reading_id": "r", "anomaly": "true"}
+    swapped = [*reversed(READING_COLUMNS)]
+    unnamed = [c if c != "gps_lon" else "remark" for c in READING_COLUMNS]
+    files = {"a": swapped, "b": [f'"{c}"' for c in swapped], "c": unnamed}
+    rows = [(f, 1, ",".join(names)) for f, names in files.items()]
+    rows += [(f, 2, ",".join(row.get(c.strip('"'), "note") for c in names)) for f, names in files.items()]
+    rows.append(("d", 2, ",".join(row.values())))
+    found = {r.file_name: r for r in csv_lines.parse_csv_lines(_lines(spark, rows)).collect()}
+    for f in "abcd":
+        r = found[f]
+        assert (r.status, r.temperature_c, r.humidity_pct, r.anomaly) == ("accepted", 4.0, 80.0, True)
+        assert r.gps_lon == (None if f == "c" else 2.0)
+
+
+def test_quotes_inside_csv_fields(spark):
+    """A quote opens a quoted field only at its start; made-up commodity names."""
+    line = "2026-03-02T00:00:00Z,C1,{},4,80,1,2,r,true"
+    names = {'5" pipe': '5" pipe', '"5"" pipe, 6"" hose"': '5" pipe, 6" hose', '5" pipe, 6" hose': None, '""': None, '"a,b"': "a,b", '"' + "x," * 50_000 + '"': "x," * 50_000}
+    rows = [("f", 1, ",".join(READING_COLUMNS))] + [("f", i, line.format(n)) for i, n in enumerate(names, 2)]
+    found = {r.line_no: (r.status, r.commodity_type) for r in csv_lines.parse_csv_lines(_lines(spark, rows)).collect()}
+    want = {i: ("accepted", value) for i, value in enumerate(names.values(), 2)}
+    want[4] = ("wrong_field_count", None)
+    assert found == want
+
+
 def test_csv_round_trip_exact(spark):
     raw = _odd_text_rows(spark)
     path = work_path(spark, "csv_test")
