@@ -278,13 +278,14 @@ def temperature_rolling_mean(raw: DataFrame, window_hours: float = 1.0) -> DataF
     included. Time is cut into buckets of one window. Within a bucket the sum starts as that of the
     whole bucket before; each reading adds its value at its time, and each earlier one takes its
     value off when it leaves the window, so the work is one sort however many readings there are.
-    Sums are decimal, which leaves no rounding behind; temperatures that are not finite are left out.
+    Sums are decimal, which leaves no rounding behind. A mean with a NaN in its window is NaN; readings
+    from 1e35 on, which only a broken sensor sends, count as infinite.
     """
     span = int(window_hours * MICROS_PER_HOUR)
     rows = raw.where(
         F.col("container_id").isNotNull()
         & F.col("timestamp").isNotNull()
-        & (F.abs("temperature_c") < float("inf"))
+        & F.col("temperature_c").isNotNull()
     ).select(
         "container_id",
         "timestamp",
@@ -293,22 +294,37 @@ def temperature_rolling_mean(raw: DataFrame, window_hours: float = 1.0) -> DataF
         F.unix_micros("timestamp").alias("_us"),
     )
     own = F.floor(F.col("_us") / F.lit(span))
+    t, size, nan = F.col("temperature_c"), F.abs("temperature_c"), F.isnan("temperature_c")
+    measures = {
+        "_value": F.when(size < 1e17, t.cast("decimal(28,10)")).otherwise(0),
+        "_large": F.when((size >= 1e17) & (size < 1e35), t.cast("decimal(35,0)")).otherwise(0),
+        "_nan": nan.cast("int"),
+        "_hot": (~nan & (t >= 1e35)).cast("int"),
+        "_cold": (t <= -1e35).cast("int"),
+    }
     # Copy 0 is the row itself; copy 1 is its departure, which falls into the next bucket.
-    copies = rows.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+    copies = rows.withColumns(measures).withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).select(
         "*",
         (own + F.col("_copy")).alias("_bucket"),
         (F.col("_us") + F.col("_copy") * span).alias("_at"),
-        F.col("temperature_c").cast("decimal(28,10)").alias("_value"),
         (1 - 2 * F.col("_copy")).alias("_sign"),
     )
     bucket = Window.partitionBy("container_id", "_bucket")
     so_far = bucket.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    held = F.when(F.col("_copy") == 1, F.col("_value")).otherwise(0)
-    total = F.sum(held).over(bucket) + F.sum(F.col("_value") * F.col("_sign")).over(so_far)
+    totals = {
+        name: F.sum(F.when(F.col("_copy") == 1, F.col(name)).otherwise(0)).over(bucket) + F.sum(F.col(name) * F.col("_sign")).over(so_far)
+        for name in measures
+    }
     count = F.sum("_copy").over(bucket) + F.sum("_sign").over(so_far)
+    mean = (
+        F.when((F.col("_nan") > 0) | ((F.col("_hot") > 0) & (F.col("_cold") > 0)), float("nan"))
+        .when(F.col("_hot") > 0, float("inf"))
+        .when(F.col("_cold") > 0, float("-inf"))
+        .otherwise((F.col("_value").cast("double") + F.col("_large").cast("double")) / F.col("rolling_count_1h"))
+    )
     return (
-        copies.withColumn("rolling_count_1h", count)
-        .withColumn("rolling_mean_1h", total.cast("double") / F.col("rolling_count_1h"))
+        copies.withColumns({**totals, "rolling_count_1h": count})
+        .withColumn("rolling_mean_1h", mean)
         .where(F.col("_copy") == 0)
         .select(
             "container_id",

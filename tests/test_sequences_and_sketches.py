@@ -180,3 +180,14 @@ def test_results_do_not_depend_on_bucket_width(spark, sf001, job):
         results.append(df.select(*cols))
     for other in results[1:]:
         assert results[0].exceptAll(other).count() == 0 and other.exceptAll(results[0]).count() == 0
+
+
+def test_rolling_mean_keeps_readings_of_broken_sensors(spark):
+    """Invented readings: every row stays, and each broken one shows only while it is in the window."""
+    nan, inf = float("nan"), float("inf")
+    temps = [4.0, nan, 6.0, 1e30, 2.0, inf, 3.0, -inf, 1e300, 5.0]
+    rows = [reading(at(i * 0.6), t=t, rid=f"{i}") for i, t in enumerate(temps)]
+    found = sequences.temperature_rolling_mean(readings_df(spark, rows)).orderBy("timestamp").collect()
+    want = [4.0, nan, nan, 5e29, 5e29, inf, inf, -inf, nan, inf]
+    assert [repr(round(r.rolling_mean_1h, 9)) for r in found] == [repr(w) for w in want]
+    assert [r.rolling_count_1h for r in found] == [1] + [2] * 9
