@@ -8,11 +8,10 @@ in the stretch but not in the count.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.operators.joins import bounded_broadcast
 from frostline.session import cut_lineage
 
 #: Masks by the least number of words of the items they are for. Places of a window count (1) or are
@@ -48,23 +47,20 @@ def _words(text: Column) -> Column:
     return F.transform(_found_words(text), lambda w: F.xxhash64(w))
 
 
-def _with_pairs(texts: DataFrame, words: str) -> DataFrame:
-    """`texts` with hashes of every two words in a row, which seeds take in place of both."""
-    return texts.withColumn("pairs", F.expr(f"transform({words}, (w, i) -> xxhash64(w, get({words}, i + 1)))"))
-
-
-def _seeds(words: str, least: int) -> Column:
-    """Seed values by the masks for items of `least` words: one per mask and word, null past the end."""
+def _seeds(texts: DataFrame, words: str, kinds: dict[int, str], *keep: str) -> DataFrame:
+    """(`keep`, at, seed) for each place of a text and each mask of `kinds` that fits there.
 
-    def windows(mask: str, salt: int) -> Column:
-        places = [
-            f"get({'pairs' if len(run[0]) == 2 else words}, i + {run.start()})" for run in re.finditer("11|1", mask)
-        ]
-        return F.expr(
-            f"transform({words}, (w, i) -> if(i + {len(mask)} <= size({words}), xxhash64({100 * least + salt}L, {', '.join(places)}), NULL))"
-        )
-
-    return F.concat(*(windows(mask, salt) for salt, mask in enumerate(MASKS[least])))
+    `kinds` names the masks by their least number of words, each with the condition for texts that take
+    them. All expressions are plain ones over one exploded row, which Spark compiles.
+    """
+    seeds = [
+        f"if({condition} AND at + {len(mask)} <= size({words}), "
+        + f"xxhash64({100 * least + salt}L, {', '.join(f'get({words}, at + {i})' for i, used in enumerate(mask) if used == '1')}), NULL)"
+        for least, condition in kinds.items()
+        for salt, mask in enumerate(MASKS[least])
+    ]
+    placed = texts.select("*", F.posexplode(words).alias("at", "_word"))
+    return placed.select(*keep, "at", F.explode(F.array(*map(F.expr, seeds))).alias("seed")).where("seed IS NOT NULL")
 
 
 def benchmark_overlaps(
@@ -81,7 +77,7 @@ def benchmark_overlaps(
     the alignment with the most equal words, where these are half of the item and at least six words,
     or 13 of 26 words in a row, or the whole item. Words are lower-cased runs of letters and digits; in scripts
     without spaces each letter is one, and twice as many are needed. Items of one or two words are
-    never reported, nor are null texts and rows with a null id.
+    never reported, nor are null texts and rows with a null id. Items may share an id.
     """
     found = benchmark.select(F.col(item_id_col).alias("item"), _found_words(F.col(item_text_col)).alias("found"))
     single = F.size(F.filter("found", lambda w: w.rlike(f"^[{_UNSPACED}]")))
@@ -95,43 +91,40 @@ def benchmark_overlaps(
         .withColumn("letters", F.size("item_words") / F.col("weight"))
         .withColumn("needed", F.expr(f"least(size(item_words), greatest({LEAK_SHARE} * size(item_words), {SHORT_LEAK_WORDS} * letters))"))
         .withColumn("dense", F.expr(f"CAST(ceil({LEAK_WORDS} * letters) AS INT)"))
+        # Ids may repeat, so items are known by number; storing them settles it.
+        .withColumn("number", F.monotonically_increasing_id())
     )
     texts = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words")).where("id IS NOT NULL")
     # Documents only need seeds of the kinds that the benchmark has.
     kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect()) or [max(MASKS)]
-    own_seeds = F.lit(None).cast("array<bigint>")
-    for least in kinds:
-        own_seeds = F.when(F.col("kind") == least, _seeds("item_words", least)).otherwise(own_seeds)
-    item_seeds = (
-        _with_pairs(items, "item_words").select("item", F.size("item_words").alias("length"), F.posexplode(own_seeds))
-        .where("col IS NOT NULL")
-        .selectExpr("item", "pos % length AS item_at", "col AS seed")
-    )
+    item_seeds = _seeds(items, "item_words", {least: f"kind = {least}" for least in kinds}, "number").selectExpr("number", "at AS item_at", "seed")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hits = (
-        _with_pairs(texts, "words").select("id", F.size("words").alias("length"), F.posexplode(F.concat(*(_seeds("words", least) for least in kinds))))
-        .where("col IS NOT NULL")
-        .selectExpr("id", "pos % length AS at", "col AS seed")
+        _seeds(texts, "words", dict.fromkeys(kinds, "true"), "id")
         .join(item_seeds, "seed")
-        .selectExpr("id", "item", "at - item_at AS shift")
+        .selectExpr("id", "number", "at - item_at AS shift")
         .distinct()
     )
     hits = cut_lineage(hits)
+    # Only texts with hits are looked at again.
+    hit_texts = docs.join(bounded_broadcast(hits.select(F.col("id").alias(id_col)).distinct()), id_col, "left_semi")
+    hit_texts = hit_texts.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
     same = F.expr(
         "filter(sequence(greatest(0, -shift), least(size(item_words), size(words) - shift) - 1),"
-        " i -> item_words[i] = words[i + shift])"
+        " i -> get(item_words, i) = get(words, i + shift))"
     )
     # Over a long item, common words coincide by chance; a passage has its equal words close together.
     close = F.expr(f"exists(transform(same, (at, k) -> get(same, k + dense - 1) - at), d -> coalesce(d < dense / {LEAK_SHARE}, false))")
     return (
-        hits.join(texts, "id")
-        .join(items, "item")
+        bounded_broadcast(hits).join(hit_texts, "id")
+        .join(items, "number")
         .select("id", "item", same.alias("same"), F.size("item_words").alias("length"), "needed", "dense")
         .withColumn("matched", F.size("same"))
         .where((F.col("matched") >= F.col("needed") - 1e-6) | close)
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_id_col))
-        .agg(F.max("matched").alias("matched_words"), F.first("length").alias("item_words"))
+        .agg(F.max(F.struct("matched", "length")).alias("most"))
+        .select(id_col, item_id_col, F.col("most.matched").alias("matched_words"), F.col("most.length").alias("item_words"))
     )
 
 

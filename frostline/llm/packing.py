@@ -57,7 +57,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_tokens: int = 2048,
-    max_documents: int = 512,
+    max_documents: int | None = None,
     max_attention: int | None = None,
     end_id: int = 0,
 ) -> DataFrame:
@@ -65,13 +65,14 @@ def pack_documents(
 
     `tokenizer` is the path of a tokenizer file that all workers can read. A document is its ids and
     `end_id`; a null text counts as empty. Only documents of over `max_tokens` ids are cut, into
-    full pieces and a rest. `max_attention` limits the sum of squared piece lengths of a sequence
-    and is `max_tokens` squared by default.
+    full pieces and a rest. `max_documents` limits the pieces of a sequence and `max_attention`
+    the sum of their squared lengths; by default only the tokens limit both.
 
     Returns one row per piece: `id_col`, piece, start (ids of its document before it), length,
     ids_crc32, sequence_id and offset. Repeated rows and null ids are packed like any other; no rows
     give no rows.
     """
+    pieces_at_most = max_tokens if max_documents is None else max_documents
     attention = max_tokens**2 if max_attention is None else max_attention
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +93,7 @@ def pack_documents(
     groups = max(1, -(-cut.count() // GROUP_PIECES))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_fit(group["length"].to_numpy(), max_tokens, max_documents, attention)
+        sequence, offset = best_fit(group["length"].to_numpy(), max_tokens, pieces_at_most, attention)
         group["sequence_id"] = (int(group.pop("pack").iat[0]) << 32) + sequence
         group["offset"] = offset
         return group

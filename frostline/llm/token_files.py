@@ -103,7 +103,7 @@ class _Writer:
 
     def __init__(self, sink):
         self.sink, self.at, self.index = sink, len(MAGIC), []
-        self.waiting, self.count = [], 0
+        self.waiting, self.waiting_bytes, self.count = [], 0, 0
         self.ids, self.lengths = [], []
         sink.write(MAGIC)
 
@@ -112,7 +112,8 @@ class _Writer:
         self.lengths.append(len(ids) // 4)
         self.waiting.append(ids)
         self.count += len(ids) // 4
-        if sum(self.lengths) and sum(map(len, self.waiting)) >= 4 * RUN_BLOCKS * BLOCK:
+        self.waiting_bytes += len(ids)
+        if self.waiting_bytes >= 4 * RUN_BLOCKS * BLOCK:
             self._flush(last=False)
 
     def _flush(self, last: bool) -> None:
@@ -127,6 +128,7 @@ class _Writer:
             self.at += len(data)
             self.index.append(index)
         self.waiting = [ids[whole:].tobytes()]
+        self.waiting_bytes = len(self.waiting[0])
 
     def close(self, id_type: pa.DataType) -> None:
         self._flush(last=True)

@@ -146,6 +146,15 @@ def test_short_items_leak_whole_by_half_or_with_a_changed_word(spark):
     assert found == {(k, i) for k, (i, _) in enumerate(cases) if i is not None}
 
 
+def test_items_that_share_an_id(spark):
+    draw = random.Random(14)
+    items = [_text(draw, n) for n in (40, 12, 25)]
+    benchmark = spark.createDataFrame([(7, t) for t in items], "item_id long, text string")
+    cases = [f"{_text(draw, 20)} {t} {_text(draw, 20)}" for t in items] + [_text(draw, 100)]
+    found = benchmark_overlaps(_docs(spark, cases), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 7, 40, 40), (1, 7, 12, 12), (2, 7, 25, 25)]
+
+
 def test_scattered_equal_words_are_no_leak(spark):
     draw = random.Random(11)
     item, other = _text(draw, 400).split(), _text(draw, 400).split()

@@ -89,6 +89,11 @@ def test_packing_covers_all_documents(spark):
     assert pack_documents(docs.limit(0), _file(TOKENIZERS[0])).count() == 0
 
 
+def test_many_empty_texts_fill_one_sequence(spark):
+    docs = spark.range(2048).selectExpr("id AS doc_id", "'' AS text")
+    assert pack_documents(docs, _file(TOKENIZERS[0])).select("sequence_id").distinct().count() == 1
+
+
 def test_main_text_of_other_layouts(spark):
     article = "<h1>Cold chain</h1><p>The first   part &amp; more,\nsaid <b>Ann<br>Lee</b>.</p><p>The second part of it.<ul><li>one<li>two</ul>"
     want = "Cold chain\nThe first part & more, said Ann Lee.\nThe second part of it.\none\ntwo"
