@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.components import connected_components
+from frostline.operators.joins import bounded_broadcast
 from frostline.session import cut_lineage
 
 #: Lines without a letter or digit (brackets, rules, list marks) are structure and always stay.
@@ -24,43 +25,45 @@ BANDS, ROWS = 8, 2
 COMMON_LINES = 16
 #: 64-bit words of a line's outline, a power of two.
 OUTLINE_WORDS = 8
-#: Lines under this length hold few word starts, so their signatures take all exact shingles.
-SHORT_LINE = 40
-#: Signatures of longer lines take the eight characters from each word's start, from each character
-#: of scripts that run words together, and from each character that has eight others without a space
-#: before it, so no stretch of a line goes unsigned. The exact comparison takes every five in a row.
-_SIGNATURE_SHINGLES = r"(?:^|(?<=\s)|(?=[⺀-￿])|(?<=\S{8}))(?=(.{8}))"
+#: Lines from LONG on are signed by the runs of characters between their spaces. Those under SHORT, and those
+#: with few different runs for their length (in scripts that run words together, say), are signed by
+#: every five characters, as the exact comparison takes them. Similar lines differ by a fifth in
+#: length at most, so they always have one kind of signature in common.
+SHORT, LONG = 40, 32
+CHARS_PER_RUN = 16
+COMMON_CHARS = 7
 _EXACT_SHINGLES = r"(?=(.{5}))"
 
 
-def _hashed_shingles(line: str, pattern: str) -> Column:
-    found = F.regexp_extract_all(F.col(line), F.lit(pattern), F.lit(1))
-    return F.transform(found, lambda s: F.xxhash64(s))
+def _shingles(line: str) -> Column:
+    return F.regexp_extract_all(line, F.lit(_EXACT_SHINGLES), F.lit(1))
 
 
-def _bands(shingles: str) -> Column:
-    """Band values: XOR with a constant reorders hashes, so each constant gives one coordinate."""
-    salts = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(BANDS * ROWS)]
-    least = [f"array_min(transform({shingles}, h -> h ^ {salt}L))" for salt in salts]
-    return F.array(*(F.expr(f"xxhash64({b}, {', '.join(least[b * ROWS : (b + 1) * ROWS])})") for b in range(BANDS)))
-
+def _posted(lines: DataFrame) -> DataFrame:
+    """(line_key, holders, band) of the lines that share a band of their signature with another line.
 
-def _signed(lines: DataFrame) -> DataFrame:
-    """`lines` with their band values in place of the text; none for lines shorter than a shingle.
-
-    Similar lines differ by a fifth in length at most. Those around SHORT_LINE get bands of both
-    kinds, so two similar lines always have one kind in common. So do lines that repeat themselves,
-    as their length says little about their shingle set.
+    A shingle's hash XORed with a constant gives it another rank, so each constant gives one coordinate of
+    the signature. The minima are plain aggregates over one row per shingle, which Spark compiles.
     """
-    length = F.length("line")
-    coarse = F.when(length >= SIMILARITY * SHORT_LINE, _hashed_shingles("line", _SIGNATURE_SHINGLES))
-    fine = (length < SHORT_LINE) | (F.size(F.array_distinct("coarse")) < F.size("coarse"))
-    bands = [F.when(F.size(kind) > 0, _bands(kind)).otherwise(F.expr("array()")) for kind in ("coarse", "fine")]
-    return (
-        lines.withColumn("coarse", coarse)
-        .withColumn("fine", F.when(fine, _hashed_shingles("line", _EXACT_SHINGLES)))
-        .select("id", "row_key", "at", "line_key", F.concat(*bands).alias("bands"))
+    runs, length = F.split("line", " "), F.length("line")
+    few = F.size(F.array_distinct(runs)) * CHARS_PER_RUN < length
+    # Short runs are mostly common words, which unlike lines share; they count together with the next run.
+    coarse = lines.where(length >= LONG).select("line_key", runs.alias("runs")).select("*", F.posexplode("runs")).select(
+        "line_key", F.lit(0).alias("kind"), "pos",
+        F.when(F.length("col") >= COMMON_CHARS, F.col("col")).otherwise(F.concat_ws(" ", "col", F.get("runs", F.col("pos") + 1))).alias("col"),
     )
+    fine = lines.where((length < SHORT) | few).select("line_key", F.lit(1).alias("kind"), F.posexplode(_shingles("line")))
+    salts = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(BANDS * ROWS)]
+    signed = (
+        coarse.unionByName(fine).select("line_key", "kind", "pos", F.xxhash64("col").alias("hash"))
+        .groupBy("line_key", "kind")
+        .agg(F.sum(F.when(F.col("pos") == 0, 1).otherwise(0)).alias("holders"), *(F.expr(f"min(hash ^ {salt}L)").alias(f"c{k}") for k, salt in enumerate(salts)))
+    )
+    bands = [F.xxhash64(F.lit(b), "kind", *(f"c{k}" for k in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS)]
+    posted = signed.select("line_key", "holders", F.explode(F.array(*bands)).alias("band"))
+    # Most lines are like no other; they go here, before anything is stored.
+    shared = posted.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
+    return cut_lineage(shared)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -77,7 +80,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs of line keys whose shingle sets are similar."""
     side = {end: texts.select(*(F.col(c).alias(f"{c}_{end}") for c in ("line_key", "line", "size"))) for end in "ab"}
-    both = F.size(F.array_intersect(*(_hashed_shingles(f"line_{end}", _EXACT_SHINGLES) for end in "ab")))
+    both = F.size(F.array_intersect(*(_shingles(f"line_{end}") for end in "ab")))
     return (
         pairs.join(side["a"], F.col("a") == F.col("line_key_a"))
         .join(side["b"], F.col("b") == F.col("line_key_b"))
@@ -86,13 +89,15 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _outline(shingles: str) -> list[Column]:
-    """Parities of how many shingles fall on each of 64 * OUTLINE_WORDS bits."""
-    place = f"shiftright(s, 6) & {OUTLINE_WORDS - 1}"
-    return [
-        F.expr(f"aggregate(filter({shingles}, s -> ({place}) = {w}), 0L, (bits, s) -> bits ^ shiftleft(1L, CAST(s & 63 AS INT)))").alias(f"bits{w}")
+def _outlines(lines: DataFrame) -> DataFrame:
+    """(line_key, size, bits0, ...): number of different shingles, and the parities of how many of them fall
+    on each of 64 * OUTLINE_WORDS bits."""
+    hashed = lines.select("line_key", F.explode(F.array_distinct(_shingles("line"))).alias("s")).select("line_key", F.xxhash64("s").alias("s"))
+    bits = [
+        F.bit_xor(F.expr(f"if((shiftright(s, 6) & {OUTLINE_WORDS - 1}) = {w}, shiftleft(1L, CAST(s & 63 AS INT)), 0L)")).alias(f"bits{w}")
         for w in range(OUTLINE_WORDS)
     ]
+    return hashed.groupBy("line_key").agg(F.count("*").cast("int").alias("size"), *bits)
 
 
 def _meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
@@ -110,17 +115,15 @@ def _meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
     return found.select(F.least("line_key", "other_line_key").alias("a"), F.greatest("line_key", "other_line_key").alias("b")).distinct()
 
 
-def _components(lines: DataFrame, posted: DataFrame) -> DataFrame:
+def _components(lines: DataFrame) -> DataFrame:
     """(line_key, component) of the lines that are similar to another one."""
-    several = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    posted = cut_lineage(posted.join(several, "band"))
+    posted = _posted(lines)
     # Texts take an eighth of the room of their shingles, which few lines need more than once.
-    texts = cut_lineage(
-        lines.join(posted.select("line_key").distinct(), "line_key", "left_semi")
+    shared = cut_lineage(
+        lines.join(bounded_broadcast(posted.select("line_key").distinct()), "line_key", "left_semi")
         .groupBy("line_key").agg(F.first("line").alias("line"))
-        .withColumn("set", F.array_distinct(_hashed_shingles("line", _EXACT_SHINGLES)))
-        .select("line_key", "line", F.size("set").alias("size"), *_outline("set"))
     )
+    texts = cut_lineage(shared.join(_outlines(shared), "line_key"))
     met = posted.join(texts.drop("line"), "line_key")
 
     # First each line meets the most common lines of its bands, whose variants the others mostly are;
@@ -152,22 +155,12 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stays in one stays in all. An input column named removed_lines is replaced.
     """
     lines = _lines(docs, id_col, text_col)
-    kinds = cut_lineage(
-        _signed(lines)
-        .groupBy("line_key")
-        .agg(F.min(F.struct("id", "at", "row_key")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
-    )
-    posted = kinds.select("line_key", F.col("n").alias("holders"), F.explode("bands").alias("band"))
-    joined = _components(lines, posted)
-    repeated = (
-        kinds.select("line_key", "first", "n").join(joined, "line_key", "left")
-        .where("n > 1 OR component IS NOT NULL")
-        .withColumn("component", F.coalesce("component", "line_key"))
-    )
-    kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
+    equal = lines.groupBy("line_key").count().where("count > 1").select("line_key")
+    repeated = equal.join(_components(lines), "line_key", "full").select("line_key", F.coalesce("component", "line_key").alias("component"))
+    held = cut_lineage(lines.select("id", "at", "row_key", "line_key").join(repeated, "line_key"))
+    kept = held.groupBy("component").agg(F.min(F.struct("id", "at", "row_key")).alias("kept"))
     dropped = (
-        lines.select("row_key", "at", "line_key")
-        .join(repeated.select("line_key", "component").join(kept, "component"), "line_key")
+        held.join(kept, "component")
         .where("row_key <> kept.row_key OR at <> kept.at")
         .groupBy("row_key")
         .agg(F.collect_set("at").alias("gone"))
