@@ -10,13 +10,16 @@ import numpy as np
 
 #: Elements whose content is never text of the page. Annotations repeat a formula in another notation.
 _SILENT = "script|style|noscript|template|svg|iframe|title|textarea|select|button|object|annotation-xml|annotation"
+#: What stands between a tag's name and its end. Quotes count only after an equals sign.
+_INSIDE = r"(?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+"
 _PIECE = re.compile(
     # Only elements of SVG and MathML can end at their own "/>"; HTML ignores the slash in others.
-    r"<(?:svg|annotation-xml|annotation)(?=[\s/])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"<(?:svg|annotation-xml|annotation)(?=[\s/]){_INSIDE}(?<=/)>"
     rf"|<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
     r"|<!--.*?(?:-->|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*>",
+    # A tag that never ends takes the rest of the page with it, as in a browser.
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_INSIDE})(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)

@@ -31,6 +31,8 @@ OUTLINE_WORDS = 8
 #: length at most, so they always have one kind of signature in common.
 SHORT, LONG = 40, 32
 CHARS_PER_RUN = 16
+#: Keys of lines are broadcast up to this number (16 bytes each), and joined by shuffle beyond it.
+BROADCAST_KEYS = 2_000_000
 COMMON_CHARS = 7
 _EXACT_SHINGLES = r"(?=(.{5}))"
 
@@ -120,7 +122,7 @@ def _components(lines: DataFrame) -> DataFrame:
     posted = _posted(lines)
     # Texts take an eighth of the room of their shingles, which few lines need more than once.
     shared = cut_lineage(
-        lines.join(bounded_broadcast(posted.select("line_key").distinct()), "line_key", "left_semi")
+        lines.join(bounded_broadcast(posted.select("line_key").distinct(), BROADCAST_KEYS), "line_key", "left_semi")
         .groupBy("line_key").agg(F.first("line").alias("line"))
     )
     texts = cut_lineage(shared.join(_outlines(shared), "line_key"))

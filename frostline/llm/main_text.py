@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from frostline.llm.html_nodes import Page, node_features, parse_page
 
-TRAINING_PAGES = 600
-TREES, DEPTH = 40, 5
+TRAINING_PAGES = 1200
+TREES, DEPTH = 60, 5
 _MARK = "data-kept"
 
 
@@ -78,16 +78,18 @@ class _Layout:
             text = self.words(1, 8) if tag == "h2" else self.words(1, self.pick(5, 40, 120))
             return f"<{tag} {_MARK}>{text}</{tag}>"
 
-        blocks = [block() for _ in range(self.random.randint(1, 14))]
-        if self.random.random() < 0.8:
-            blocks.insert(0, f"<h1 {_MARK}>{self.words(1, 10)}</h1>")
+        blocks = [block() for _ in range(self.random.randint(1, self.pick(2, 6, 14)))]
+        if self.random.random() < 0.7:
+            blocks.insert(0, f"<h1 {_MARK}>{self.words(1, self.pick(10, 25))}</h1>")
         for kind in ("advert", "related", "form", "menu"):
             if self.random.random() < 0.12:
                 blocks.insert(self.random.randint(1, len(blocks)), self.extra(kind))
         if self.random.random() < 0.15:
             blocks.append(self.extra("comments"))
-        tag = self.pick("article", "main", "div", "section")
-        name = self.pick(' class="content"', ' id="main"', ' class="post entry"', ' class="story"', "")
+        tag = self.pick("article", "main", "div", "section", "div", "")
+        if not tag:
+            return "".join(blocks)
+        name = self.pick(' class="content"', ' id="main"', ' class="post entry"', ' class="story"', "", "")
         return f"<{tag} {_MARK}{name}>" + "".join(blocks) + f"</{tag}>"
 
     def page(self) -> str:
@@ -95,10 +97,12 @@ class _Layout:
         before = [self.extra(k) for k in ("header", "menu", "notice", "advert", "sidebar", "form") if self.random.random() < 0.4]
         after = [self.extra(k) for k in ("related", "comments", "advert", "sidebar", "form", "notice", "footer") if self.random.random() < 0.45]
         self.random.shuffle(before)
+        # Many pages start or end with the article, and some hold nothing else.
+        before, after = self.pick(before, before, []), self.pick(after, after, [])
         body = "".join(before) + self.article() + "".join(after)
         if self.random.random() < 0.4:
             body = f'<div {_MARK} class="{self.pick("wrapper", "container", "page")}">{body}</div>'
-        return f"<html><body>{body}{self.extra(self.pick(*around)) if self.random.random() < 0.2 else ''}</body></html>"
+        return f"<html><body>{body}{self.extra(self.pick(*around)) if after and self.random.random() < 0.2 else ''}</body></html>"
 
 
 class ElementModel:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -108,6 +109,30 @@ def test_main_text_of_other_layouts(spark):
     assert [found[i] for i in range(len(pages))] == list(pages.values())
 
 
+def test_pages_that_hold_nothing_but_the_article_stay_whole(spark):
+    """Made-up pages of one to twelve paragraphs, in all kinds of elements or none."""
+    draw, pages = random.Random(3), []
+    for n in (1, 2, 3, 5, 8, 12):
+        texts = [" ".join(draw.choices("cold goods reach the port late and warm again today".split(), k=draw.randint(4, 60))) + "." for _ in range(n)]
+        body = "".join(f"<p>{t}</p>" for t in texts)
+        for start, end in [("", ""), ("<div>", "</div>"), ('<div class="content">', "</div>"), ("<article>", "</article>"), ("<main>", "</main>"), ("<section>", "</section>")]:
+            pages.append((len(pages), f"<html><body>{start}{body}{end}</body></html>", "\n".join(texts)))
+    rows = spark.createDataFrame(pages, "page_id int, html string, want string")
+    found = extract_main_text(rows, train_element_model()).where("text <> want").count()
+    assert found == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b=\"", "<p '", "<! ", "<script ", "<svg ", "</", "<!-- ", "<div><p>x", '<a b="c">'])
+def test_broken_markup_is_read_in_linear_time(part):
+    start = time.process_time()
+    parse_page("<p>one</p>" + part * (300_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_quotes_outside_of_values_are_no_quotes():
+    assert [t for _, t, _ in parse_page("<p data=it's>One</p><p title='a>b'>Two</p><p \">Three</p>").blocks] == ["One", "Two", "Three"]
+
+
 def test_graphics_and_formulas_leave_the_text_whole():
     source = (
         '<p>One <svg class="a>b"/>two</p><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>'
