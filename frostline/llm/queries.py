@@ -19,7 +19,7 @@ from frostline.llm.quality_neighbours import score_quality, train_neighbour_vote
 from frostline.llm.quality_rules import choose_cutoffs, quality_rules
 from frostline.llm.sharding import shard_by_bytes
 from frostline.llm.token_files import token_digests, write_token_files
-from frostline.llm.url_filter import judge_addresses
+from frostline.llm.url_filter import common_words, judge_addresses, learn_address_model, seed_model
 from frostline.llm.whitening import whiten
 from frostline.session import work_path
 
@@ -90,9 +90,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's address is allowed."""
-    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
-    return judge_addresses(pages, ADDRESS_RULES).select("page_id", "host", "path", "rule", "verdict")
+    """Whether each page's address is allowed, by rules and by words counted over all pages."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    model = learn_address_model(pages, seed_model(common_words(tokenizer_file("word_bpe_49k.json"))))
+    return judge_addresses(pages.select("page_id", "url"), ADDRESS_RULES, model).select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from frostline.llm.main_text import extract_main_text, train_element_model
 from frostline.llm.packing import best_fit, pack_documents
 from frostline.llm.token_files import BLOCK, decode_blocks, encode_blocks, token_digests, write_token_files
 from frostline.llm.tokens import WordwiseEncoder
-from frostline.llm.url_filter import judge_addresses
+from frostline.llm.url_filter import common_words, judge_addresses, learn_address_model, seed_model
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [
@@ -156,3 +156,33 @@ def test_addresses(spark):
     rows = spark.createDataFrame([(i, u, "old") for i, u in enumerate(cases)], "page_id int, url string, host string")
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_addresses(rows, rules).collect()}
     assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
+def _verdicts(spark, hosts, model):
+    rows = spark.createDataFrame([(f"https://{h}",) for h in hosts], "url string")
+    return {r["host"]: r["verdict"] for r in judge_addresses(rows, {}, model).collect()}
+
+
+def test_names_split_at_common_words(spark):
+    """Letters of a seed word inside other words say nothing."""
+    model = seed_model(common_words(_file("word_bpe_49k.json")))
+    good = ["essex.ac.uk", "family-farm.org", "downloads.org", "readsmart.test", "loadsofbooks.test"]
+    bad = ["bestonlinecasino.test", "cheappills.test", "www.adult-x.test"]
+    assert _verdicts(spark, good + bad, model) == dict.fromkeys(good, "allow") | dict.fromkeys(bad, "block")
+
+
+def test_address_words_learned_from_pages(spark):
+    """Words outside the seeds are learned from what pages say; one large host counts once."""
+    story = "<p>The harbour library opens its garden</p><script>var casino, poker, slots</script>"
+    offer = "<p>Zorblat &amp; poker, slots and roulette: the best zorblat</p>"
+    pages = [(f"https://garden{i}.test/a", story) for i in range(200)]
+    pages += [(f"https://place{i}.test/b", offer) for i in range(40)]
+    pages += [("https://large.test/c", "<p>harbour zorblat</p>")] * 500 + [(None, None), ("", "<p <p <script <"), ("x", "")]
+    table = spark.createDataFrame(pages, "url string, html string")
+    start = seed_model(common_words(_file("word_bpe_49k.json")))
+    hosts = ["myzorblat.test", "harbourgarden.test"]
+    assert _verdicts(spark, hosts, start) == dict.fromkeys(hosts, "allow")
+    model = learn_address_model(table, start)
+    assert _verdicts(spark, hosts, model) == {"myzorblat.test": "block", "harbourgarden.test": "allow"}
+    empty = learn_address_model(table.limit(0), start)
+    assert empty.weights == start.weights and empty.split("essexfarm") == start.split("essexfarm")
