@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from frostline.operators import (
     arbitrage,
+    dispatch,
     learning,
     loads,
     marts,
     merge,
+    names,
     quality,
     replay,
     sequences,
@@ -216,6 +218,10 @@ def spoilage_arbitrage(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def dispatch_delay_plan(spark: SparkSession, d: str) -> DataFrame:
+    return dispatch.dispatch_delay_plan(_economics(spark, d))
+
+
 def _recommendations(spark: SparkSession, d: str) -> DataFrame:
     return arbitrage.recommendations(
         _spoilage(spark, d),
@@ -310,6 +316,10 @@ def resent_messages(spark: SparkSession, d: str) -> DataFrame:
     return messages.resent_messages(read_table(spark, d, "sensor_messages"))
 
 
+def message_key_profile(spark: SparkSession, d: str) -> DataFrame:
+    return messages.message_key_profile(spread_for_cpu(read_table(spark, d, "sensor_messages")))
+
+
 def message_encode(spark: SparkSession, d: str) -> DataFrame:
     return messages.encode_readings(_raw(spark, d))
 
@@ -363,6 +373,14 @@ def deduplicated_readings(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def reading_name_repair(spark: SparkSession, d: str) -> DataFrame:
+    path = work_path(spark, "repaired_readings")
+    names.repair_names(
+        _raw(spark, d), read_table(spark, d, "container_metadata"), read_table(spark, d, "spoilage_reference")
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def unified_readings(spark: SparkSession, d: str) -> DataFrame:
     return merge.unify_readings(
         {

@@ -69,20 +69,8 @@ def _first_name(flags) -> Column:
     return F.coalesce(*[F.when(flag, F.lit(name)) for name, flag in flags])
 
 
-def decode_messages(
-    records: DataFrame,
-    zone: str = "UTC",
-    required_keys=DEFAULT_REQUIRED_KEYS,
-    keep=("published_at", "value"),
-) -> DataFrame:
-    """Decode topic records into readings or rejection reasons, one row per record.
-
-    Works unchanged on a batch table of records and on a streaming source. ``status`` is
-    'accepted' or the first failure among 'invalid_utf8', 'invalid_json', 'missing_key' and
-    'bad_value'. A key given twice makes a payload invalid unless the session sets
-    ``spark.sql.variant.allowDuplicateKeys``, as ``build_session`` does. ``field`` is the first offending key in reading-column order. Reading columns
-    are NULL unless the record is accepted. Columns named in ``keep`` are carried along.
-    """
+def _parsed(records: DataFrame, keep) -> DataFrame:
+    """Records with their payload in an array (`_v`), and whether it is UTF-8 and one JSON object."""
     text = F.col("value").cast("string")
     stage = records.select(
         "topic_partition",
@@ -101,7 +89,24 @@ def decode_messages(
         & (F.try_variant_get(F.col("_v"), "$[1]", "string") == END_MARKER)
         & F.try_variant_get(F.col("_v"), "$[2]", "variant").isNull()
     )
-    stage = stage.withColumn("_obj", F.coalesce(is_object, F.lit(False)))
+    return stage.withColumn("_obj", F.coalesce(is_object, F.lit(False)))
+
+
+def decode_messages(
+    records: DataFrame,
+    zone: str = "UTC",
+    required_keys=DEFAULT_REQUIRED_KEYS,
+    keep=("published_at", "value"),
+) -> DataFrame:
+    """Decode topic records into readings or rejection reasons, one row per record.
+
+    Works unchanged on a batch table of records and on a streaming source. ``status`` is
+    'accepted' or the first failure among 'invalid_utf8', 'invalid_json', 'missing_key' and
+    'bad_value'. A key given twice makes a payload invalid unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``, as ``build_session`` does. ``field`` is the first offending key in reading-column order. Reading columns
+    are NULL unless the record is accepted. Columns named in ``keep`` are carried along.
+    """
+    stage = _parsed(records, keep)
     nodes = {c: F.try_variant_get(F.col("_v"), f"$[0].{c}", "variant") for c in READING_COLUMNS}
     stage = stage.withColumns({f"_n_{c}": node for c, node in nodes.items()})
     stage = stage.withColumns(
@@ -187,6 +192,32 @@ def late_arrivals(decoded: DataFrame, lag_hours: float = 1.0) -> DataFrame:
     )
 
 
+#: Start of a JSON value's type as Spark names it, and the name in reports; all others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def message_key_profile(records: DataFrame) -> DataFrame:
+    """Keys at the top level of all payloads that are JSON objects, with the type of their values.
+
+    One row per key and type: how many records have it, and when they were first and last published.
+    """
+    payload = F.try_variant_get(F.col("_v"), "$[0]", "variant")
+    objects = _parsed(records, ("published_at",)).where(F.col("_utf8") & F.col("_obj")).select("published_at", payload.alias("payload"))
+    fields = objects.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("payload").outer()))
+    kind, value_type = F.schema_of_variant("value"), F.lit("number")
+    for start, name in JSON_TYPES.items():
+        value_type = F.when(kind.startswith(start), name).otherwise(value_type)
+    return (
+        fields.select("published_at", F.col("key").alias("key_name"), value_type.alias("value_type"))
+        .groupBy("key_name", "value_type")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("published_at").alias("first_published_at"),
+            F.max("published_at").alias("last_published_at"),
+        )
+    )
+
+
 def resent_messages(records: DataFrame) -> DataFrame:
     """Payloads published more than once with identical bytes, with copies and time range."""
     return (
