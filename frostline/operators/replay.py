@@ -15,16 +15,17 @@ from frostline.functions.timecols import utc_date
 from frostline.operators import arbitrage, spoilage, state
 
 
-def states_so_far(daily: DataFrame) -> DataFrame:
-    """Partial states per container and ``as_of_date`` -> those of all days up to each one."""
+def states_so_far(daily: DataFrame, time: str = "as_of_date", *keep: str) -> DataFrame:
+    """Partial states per container and ``time`` -> those of all times up to each one."""
     upto = (
         Window.partitionBy("container_id")
-        .orderBy("as_of_date")
+        .orderBy(time)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return daily.select(
         "container_id",
-        "as_of_date",
+        time,
+        *keep,
         F.min("first_reading_ts").over(upto).alias("first_reading_ts"),
         F.max("latest_reading_ts").over(upto).alias("latest_reading_ts"),
         F.max("current").over(upto).alias("current"),

@@ -22,6 +22,7 @@ from frostline.operators import (
     quality,
     replay,
     sequences,
+    settlement,
     sketches,
     spoilage,
     state,
@@ -277,6 +278,15 @@ def market_visits(spark: SparkSession, d: str) -> DataFrame:
     return visits.market_visits(_raw(spark, d), read_table(spark, d, "market_price_data"))
 
 
+def arrival_values(spark: SparkSession, d: str) -> DataFrame:
+    return settlement.arrival_values(
+        _raw(spark, d),
+        read_table(spark, d, "spoilage_reference"),
+        read_table(spark, d, "container_metadata"),
+        read_table(spark, d, "market_price_data"),
+    )
+
+
 def approx_distinct_containers_daily(spark: SparkSession, d: str) -> DataFrame:
     return sketches.approx_distinct_containers_daily(_raw(spark, d))
 
