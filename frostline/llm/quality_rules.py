@@ -1,10 +1,9 @@
 """Rule-based quality filter whose cutoffs carry a statistical guarantee.
 
 Four measures of a text (symbols, repeated words, repeated lines, word length) each get a cutoff per
-stratum of text length. Cutoffs are tested on labelled good documents from lenient to strict: one is
-admissible while the exact binomial bound shows that it rejects at most `max_false_rejection` of them.
-Testing in a fixed order and sharing `error_rate` among all measures and strata keeps the chance
-that any admissible cutoff breaks its promise below `error_rate`.
+stratum of text length. A set of cutoffs is admissible while the exact binomial bound on labelled good
+documents shows that together they reject at most `max_false_rejection` of them. Sharing `error_rate`
+among all sets and strata keeps the chance that any admissible one breaks its promise below it.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from frostline.llm.words import Words, chunks
 
 #: Words on either side of which cutoffs are chosen apart.
 LONG_TEXT_WORDS = 100
+STRATA = ("short", "long")
 REPEAT_WINDOW = 5
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 _CHARACTER = (np.arange(256) & 0xC0) != 0x80
@@ -102,44 +102,68 @@ def choose_cutoffs(
 ) -> dict[tuple[str, str], float]:
     """Cutoff by (stratum, measure), from labelled documents that pass the base rules.
 
-    `labels` has `id_col` and `quality` (1 good, 0 bad). Among admissible cutoffs the one with the
-    fewest labelled errors wins, the more lenient on a tie. Where no cutoff is admissible (too few
-    labels) or none helps, the measure rejects nothing in that stratum. Null labels are left out; a
-    document labelled more than once counts with its lowest label.
+    `labels` has `id_col` and `quality` (1 good, 0 bad). All cutoffs of a stratum together reject at
+    most `max_false_rejection` of its good documents. Among admissible sets of cutoffs the one with the
+    fewest labelled errors wins, the more lenient on a tie. Where no set is admissible (too few labels)
+    or none helps, nothing is rejected in that stratum. Null labels are left out; a document labelled
+    more than once counts with its lowest label.
     """
     marks = labels.where("quality IS NOT NULL").groupBy(id_col).agg(F.min("quality").alias("quality"))
+    # Counts are joined to the labels, not texts, which would all be shuffled.
     measured = docs.select(id_col, text_measures(F.col(text_col).cast("string")).alias("m")).select(id_col, "m.*")
-    tests = F.array(
-        *(
-            F.struct(F.lit(name).alias("measure"), F.lit(i).alias("step"), (F.expr(value) > cutoff).alias("rejected"))
-            for name, (value, cutoffs) in MEASURES.items()
-            for i, cutoff in enumerate(cutoffs)
-        )
-    )
+    exceeded = [sum((F.expr(value) > c).cast("int") for c in cutoffs).alias(name) for name, (value, cutoffs) in MEASURES.items()]
     counted = (
         measured.join(marks, id_col)
         .where(~_base_failed())
-        .select(_stratum().alias("stratum"), "quality", F.explode(tests).alias("t"))
-        .groupBy("stratum", "t.measure", "t.step", "quality")
-        .agg(F.count("*").alias("n"), F.sum(F.col("t.rejected").cast("long")).alias("rejected"))
-        .collect()  # at most strata x measures x cutoffs x 2 rows
+        .select(_stratum().alias("stratum"), (F.col("quality") == 1).alias("good"), *exceeded)
+        .groupBy("stratum", "good", *MEASURES)
+        .count()
+        .collect()  # at most strata x 2 x the product of each measure's cutoffs + 1
     )
-    seen = {(r["stratum"], r["measure"], r["step"], r["quality"]): (r["n"], r["rejected"]) for r in counted}
-    share = error_rate / (2 * len(MEASURES))
+    shape = [len(cutoffs) + 1 for _, cutoffs in MEASURES.values()]
     chosen = {}
-    for stratum in ("short", "long"):
-        for name, (_, cutoffs) in MEASURES.items():
-            best = 0
-            for step, cutoff in enumerate(cutoffs):
-                good, wrong = seen.get((stratum, name, step, 1), (0, 0))
-                _, caught = seen.get((stratum, name, step, 0), (0, 0))
-                if not good or _chance_at_most(wrong, good, max_false_rejection) > share:
-                    break
-                if caught - wrong > best:
-                    best, chosen[stratum, name] = caught - wrong, cutoff
+    for stratum in STRATA:
+        seen = np.zeros((2, *shape), np.int64)
+        for row in counted:
+            if row["stratum"] == stratum:
+                seen[(int(row["good"]), *(row[name] for name in MEASURES))] += row["count"]
+        for (name, (_, cutoffs)), step in zip(MEASURES.items(), _best_steps(seen, max_false_rejection, error_rate / len(STRATA))):
+            if step:
+                chosen[stratum, name] = cutoffs[step - 1]
     return chosen
 
 
+def _best_steps(seen: np.ndarray, max_false_rejection: float, error_rate: float) -> tuple[int, ...]:
+    """How strict each measure should be: 0 for no cutoff, else the cutoff's place from 1.
+
+    `seen` counts bad and good documents by how many cutoffs of each measure they exceed. Half of
+    `error_rate` is shared by the measures used alone, each tested from lenient to strict; the other
+    half by all sets of two measures or more.
+    """
+    axes = range(1, seen.ndim)
+    kept = seen
+    for axis in axes:
+        kept = np.cumsum(kept, axis)
+    # A cutoff at place k rejects what exceeds all but k - 1 of them or more.
+    caught, wrong = seen.sum(axis=tuple(axes)).reshape(2, *[1 for _ in axes]) - np.flip(kept, tuple(axes))
+    good = int(seen[1].sum())
+
+    def most_wrong(share: float) -> int:
+        """Most false rejections among the good documents that still prove the bound; -1 if none does."""
+        most = -1
+        while most < good and _chance_at_most(most + 1, good, max_false_rejection) <= share:
+            most += 1
+        return most
+
+    steps = np.indices(wrong.shape)
+    alone = (steps > 0).sum(axis=0) <= 1
+    allowed = np.where(alone, most_wrong(error_rate / 2 / len(MEASURES)), most_wrong(error_rate / 2 / max((~alone).sum(), 1)))
+    gain = np.where(wrong <= allowed, caught - wrong, -1)
+    gain[(0,) * gain.ndim] = 0
+    best = np.lexsort((steps.sum(axis=0).ravel(), (steps > 0).sum(axis=0).ravel(), -gain.ravel()))[0]
+    return tuple(int(i) for i in np.unravel_index(best, gain.shape))
+
+
 def quality_rules(docs: DataFrame, cutoffs: dict[tuple[str, str], float], text_col: str = "text") -> DataFrame:
     """`docs` with the struct column `quality`: the five counts, base_failed and kept.
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from frostline.llm import line_dedup
 from frostline.llm.decontamination import benchmark_overlaps, without_leaks
 from frostline.llm.near_duplicates import near_duplicates
 from frostline.llm.quality_neighbours import score_quality, train_neighbour_vote
-from frostline.llm.quality_rules import choose_cutoffs, quality_rules
+from frostline.llm.quality_rules import MEASURES, _best_steps, choose_cutoffs, quality_rules
 from frostline.llm.sharding import shard_by_bytes
 
 SCHEMA = "doc_id long, text string, signature string, quality string, size string"
@@ -97,6 +98,20 @@ def test_quality_counts_and_guaranteed_cutoffs(spark, texts):
         assert (found[i]["n_words"], found[i]["word_chars"], found[i]["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
 
 
+def test_cutoffs_keep_their_promise_together():
+    """Four measures that each reject 2 % of the good documents, none of them the same ones."""
+    shape = [len(cutoffs) + 1 for _, cutoffs in MEASURES.values()]
+    seen = np.zeros((2, *shape), int)
+    for axis, size in enumerate(shape):
+        place = [0] * len(shape)
+        place[axis] = size - 1
+        seen[(0, *place)], seen[(1, *place)] = 300, 40
+    seen[1, 0, 0, 0, 0] = 2000 - 160
+    steps = _best_steps(seen, 0.05, 0.025)
+    assert sum(s > 0 for s in steps) == 1  # Two reject 4 %, which 2,000 documents do not prove to be under 5 %.
+    assert sum(s > 0 for s in _best_steps(seen, 0.07, 0.025)) == 2 and _best_steps(seen * 0, 0.05, 0.025) == (0, 0, 0, 0)
+
+
 def test_few_labels_reject_nothing(spark):
     docs = _docs(spark, ["a### b### " * 30])
     assert choose_cutoffs(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int")) == {}
