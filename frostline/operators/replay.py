@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.timecols import utc_date
 from frostline.operators import arbitrage, spoilage, state
+from frostline.sources.values import evaluate_once
 
 
 def states_so_far(daily: DataFrame, time: str = "as_of_date", *keep: str) -> DataFrame:
@@ -87,7 +88,9 @@ def recommendation_history(
     scored = spoilage.score_spoilage(
         spoilage.with_deviations(spoilage.with_rules(state.finish_state(states_so_far(daily), "as_of_date"), spoilage_reference))
     )
-    pairs = arbitrage.market_economics(arbitrage.candidate_markets(scored, metadata, markets, keep=("as_of_date",)))
+    # Every day meets every market, so the distance and the profit are each worked out once per pair.
+    candidates = evaluate_once(arbitrage.candidate_markets(scored, metadata, markets, keep=("as_of_date",)))
+    pairs = evaluate_once(arbitrage.market_economics(candidates).select("container_id", "as_of_date", "market_id", "profit"))
     # Highest profit first, then market id. As an aggregation this combines before the shuffle.
     first = F.min(F.struct((-F.col("profit")).alias("loss"), "market_id")).alias("best")
     best = pairs.where(F.col("profit").isNotNull()).groupBy("container_id", "as_of_date").agg(first)

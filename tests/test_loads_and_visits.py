@@ -6,6 +6,7 @@ import random
 import pytest
 
 from frostline.functions.timecols import MICROS_PER_HOUR
+from frostline.operators import replay
 from frostline.operators.loads import load_spoilage
 from frostline.operators.visits import market_visits
 from frostline.sources.tables import read_table
@@ -78,3 +79,10 @@ def test_a_commodity_that_returns_is_a_new_load(spark):
         (1, "Dairy", 3, 2.1), (2, "Meat", 2, 1.4), (3, "Dairy", 1, 0.0),
     ]
     assert load_spoilage(readings_df(spark, []), rules).collect() == []
+
+
+def test_recommendation_history_works_out_each_distance_once(spark, sf001):
+    names = ("raw_readings", "spoilage_reference", "container_metadata", "market_price_data")
+    history = replay.recommendation_history(*(read_table(spark, sf001, n) for n in names))
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ASIN(") == 1
