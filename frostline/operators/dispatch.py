@@ -8,10 +8,11 @@ the upper envelope of these lines.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 PLAN_TYPE = T.ArrayType(
     T.StructType(
@@ -61,27 +62,36 @@ def waiting_spans(sloped: np.ndarray, slope: np.ndarray, level: np.ndarray, gain
     return spans
 
 
-@F.pandas_udf(PLAN_TYPE)
-def _plan(offers: pd.Series) -> pd.Series:
+def _plans(offers: pa.Array) -> pa.Array:
+    """Spans of each container. Offers stay in Arrow's columns; only one container's are taken out at a time."""
+    bounds, columns = offers.offsets.to_pylist(), offers.values
+    numbers = [columns.field(c).to_numpy(zero_copy_only=False) for c in ("sloped", "slope", "level", "worth")]
     plans = []
-    for rows in offers:
-        rows = sorted(rows, key=lambda r: r["market_id"])
-        sloped, slope, level, worth = (np.array([r[c] for r in rows], float) for c in ("sloped", "slope", "level", "worth"))
+    for start, end in zip(bounds, bounds[1:]):
+        markets = columns.field("market_id").slice(start, end - start).to_pylist()
+        order = sorted(range(len(markets)), key=markets.__getitem__)
+        markets = [markets[i] for i in order]
+        sloped, slope, level, worth = (column[start:end][order] for column in numbers)
         spans = waiting_spans(sloped, slope, level, worth >= 0)
         # A span without length gives way to the next; one market's neighbouring spans are one.
         spans = [s for s, after in zip(spans, [*spans[1:], (np.inf, -1)]) if after[0] > s[0]]
-        spans = [s for s, before in zip(spans, [None, *spans]) if not before or rows[before[1]]["market_id"] != rows[s[1]]["market_id"]]
+        spans = [s for s, before in zip(spans, [None, *spans]) if not before or markets[before[1]] != markets[s[1]]]
         plan = []
         for number, (at, i) in enumerate(spans, 1):
             lines = sloped[i] + slope[i] * at, level[i]
             plan.append(
                 {
                     "span_no": number, "wait_from_hours": at, "wait_until_hours": spans[number][0] if number < len(spans) else None,
-                    "market_id": rows[i]["market_id"], "profit": max(lines) if worth[i] >= 0 else min(lines),
+                    "market_id": markets[i], "profit": max(lines) if worth[i] >= 0 else min(lines),
                 }
             )
         plans.append(plan)
-    return pd.Series(plans, dtype=object)
+    return pa.array(plans, to_arrow_type(PLAN_TYPE))
+
+
+@F.arrow_udf(PLAN_TYPE)
+def _plan(offers: pa.Array) -> pa.Array:
+    return _plans(offers)
 
 
 def dispatch_delay_plan(economics: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import json
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from frostline.operators import dispatch
 from frostline.operators.arbitrage import market_economics
 from frostline.operators.dispatch import dispatch_delay_plan
 from frostline.operators.names import repair_names
@@ -93,3 +96,24 @@ def test_payload_keys_and_types(spark):
         for r in message_key_profile(records).collect()
     }
     assert found == {k: (len(times), min(times), max(times)) for k, times in want.items()}
+
+
+def test_delay_plans_of_many_containers_need_little_memory():
+    n, markets = 2_000, 100
+    offer = pa.StructArray.from_arrays(
+        [
+            pa.array([f"M{i:03d}" for i in range(markets)] * n),
+            *(pa.array(np.tile(column, n)) for column in (np.arange(100.0), -np.arange(100.0), np.full(100, -5.0), np.full(100, 9.0))),
+        ],
+        ["market_id", "sloped", "slope", "level", "worth"],
+    )
+    offers = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * markets), offer)
+    tracemalloc.start()
+    try:
+        plans = dispatch._plans(offers)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(plans) == n and plans[0].as_py()[0]["market_id"] == "M099"
+    # The offers taken out as Python objects would be over 50 MB.
+    assert peak < 20_000_000
