@@ -365,7 +365,7 @@ def json_round_trip(spark: SparkSession, d: str) -> DataFrame:
     files.write_readings_json_array(raw, array_path)
     from_lines = files.read_readings_json(spark, lines_path)
     from_arrays = files.read_readings_json(spark, array_path, array_files=True)
-    differing = from_lines.exceptAll(from_arrays).count() + from_arrays.exceptAll(from_lines).count()
+    differing = files.differing_rows(from_lines, from_arrays)
     if differing:
         raise ValueError(f"{differing} rows differ between the JSON exports {lines_path} and {array_path}")
     return from_lines

@@ -103,6 +103,16 @@ def read_readings_json(spark: SparkSession, path: str, array_files: bool = False
     return reader.json(path)
 
 
+def differing_rows(left: DataFrame, right: DataFrame) -> int:
+    """Rows that one of two tables has more often than the other, repeats counted.
+
+    Both tables are grouped together, so each row is shuffled once.
+    """
+    both = left.withColumn("_more", F.lit(1)).unionByName(right.withColumn("_more", F.lit(-1)))
+    more = both.groupBy(*left.columns).agg(F.sum("_more").alias("_more"))
+    return more.agg(F.sum(F.abs("_more"))).first()[0] or 0
+
+
 PARTITION_COLUMN = "reading_date"
 
 

@@ -261,3 +261,11 @@ def test_export_line_numbers_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted(got) == list(range(1, 402))
     assert got[1] == header and all(got[i + 2] == body[i] for i in range(400))
+
+
+def test_differing_rows_count_repeats_in_one_shuffle_of_each_row(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "n int, t string")
+    right = spark.createDataFrame([(3, "c"), (1, "a"), (2, None), (4, None)], "n int, t string")
+    assert files.differing_rows(left, right) == 2
+    assert files.differing_rows(left, left.orderBy("n")) == 0
+    assert files.differing_rows(left.limit(0), right.limit(0)) == 0
