@@ -186,3 +186,14 @@ def test_address_words_learned_from_pages(spark):
     assert _verdicts(spark, hosts, model) == {"myzorblat.test": "block", "harbourgarden.test": "allow"}
     empty = learn_address_model(table.limit(0), start)
     assert empty.weights == start.weights and empty.split("essexfarm") == start.split("essexfarm")
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_words_of_plain_letters_go_straight_to_the_model(name, monkeypatch):
+    encoder = WordwiseEncoder(_file(name))
+    texts = ["Seven plain WORDS and an odd one", "café don't x2 y"]
+    whole = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    others, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: others.extend(words) or encode(words))
+    assert encoder.encode(texts) == whole
+    assert {word.strip() for word in others} == {"café", "don't", "x2"}
