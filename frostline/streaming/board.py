@@ -21,6 +21,7 @@ from frostline.plans.keyed import KeyedTable
 from frostline.schemas import READING, READING_COLUMNS
 from frostline.session import cut_lineage
 from frostline.sources import messages
+from frostline.streaming.stateful import start_with_state
 
 #: The trial devices' clocks, whose texts name no zone, run at this offset.
 DEVICE_ZONE = "+08:00"
@@ -91,7 +92,7 @@ def start_board(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(update)
     )
-    return _trigger(writer, available_now, interval).start()
+    return start_with_state(spark, _trigger(writer, available_now, interval))
 
 
 def run_board(

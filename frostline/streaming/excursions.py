@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from frostline.operators.joins import bounded_broadcast
 from frostline.operators.state import valid_readings
 from frostline.sources import messages
+from frostline.streaming.stateful import start_with_state
 
 #: Times are microseconds since 1970. opened_us is NULL while the container is inside the band.
 STATE = "latest_us long, opened_us long, peak double"
@@ -109,4 +110,4 @@ def start_excursion_alerts(
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_with_state(records.sparkSession, writer)

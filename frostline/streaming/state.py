@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from frostline.operators import spoilage, state
 from frostline.plans.keyed import KeyedTable
 from frostline.sources import messages
+from frostline.streaming.stateful import start_with_state
 
 WINDOW_KEYS = ["container_id", "window_start"]
 
@@ -31,7 +32,7 @@ def _start(agg: DataFrame, checkpoint: str, handler, available_now: bool) -> Str
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(agg.sparkSession, writer)
 
 
 def _upserter(spark: SparkSession, store_root: str, keys: list[str]):
@@ -191,4 +192,4 @@ def start_watermarked_window_counts(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(agg.sparkSession, writer)

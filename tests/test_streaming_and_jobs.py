@@ -14,6 +14,7 @@ from frostline.sources.tables import read_table
 from frostline.streaming import ingest
 from frostline.streaming import state as live
 from frostline.streaming.sources import topic_mirror_stream
+from frostline.streaming.stateful import LEAST_PARTITIONS
 
 
 def _mirror(spark, sf001, chunks=3):
@@ -255,3 +256,16 @@ def test_dedup_with_a_horizon_matches_exact_dedup_on_short_resends(spark, sf001)
     exact = spark.read.parquet(f"{exact_root}/out").select(*cols)
     bounded = spark.read.parquet(f"{bounded_root}/out").select(*cols)
     assert exact.exceptAll(bounded).count() == 0 and bounded.exceptAll(exact).count() == 0
+
+
+def test_stream_state_has_no_more_partitions_than_the_machines_use(spark, sf001):
+    root, usual = work_path(spark, "few_partitions"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        records = topic_mirror_stream(spark, _mirror(spark, sf001, 1))
+        live.start_commodity_summary(spark, records, f"{root}/table", f"{root}/cp").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = [name for name in os.listdir(f"{root}/cp/state/0") if name.isdigit()]
+    assert len(partitions) == max(LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
