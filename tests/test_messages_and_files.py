@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frostline.schemas import READING_COLUMNS, TOPIC_RECORD
 from frostline.session import work_path
 from frostline.sources import csv_lines, files, messages
+from frostline.streaming.sources import csv_export_stream
 from tests.builders import at, reading, readings_df
 
 # Payloads below are made up for the test, in the two device encodings plus broken variants.
@@ -263,6 +264,32 @@ def test_export_line_numbers_across_splits(spark, tmp_path):
     assert got[1] == header and all(got[i + 2] == body[i] for i in range(400))
 
 
+def test_each_line_of_a_whole_file_carries_its_header_but_not_the_file(spark):
+    whole = spark.createDataFrame([("a.csv", "\ufeffx,y\r\n1,2\n"), ("b.csv", ""), ("c.csv", None)], "file_name string, value string")
+    lines = csv_lines.split_export_files(whole)
+    assert [tuple(r) for r in lines.orderBy("file_name", "line_no").collect()] == [
+        ("a.csv", 1, "\ufeffx,y\r", "x,y"), ("a.csv", 2, "1,2", "x,y"), ("a.csv", 3, "", "x,y"), ("b.csv", 1, "", ""),
+    ]
+    # What stands above the generator is computed for every line.
+    per_line = lines._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "value#" not in per_line
+
+
+def test_many_export_folders_are_listed_in_few_tasks(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    for i in range(max(40, 6 * slots)):
+        (tmp_path / f"day={i}").mkdir()
+        (tmp_path / f"day={i}" / "readings.csv").write_text("x,y\n")
+    spark.sparkContext.setJobGroup("listing", "list export folders")
+    try:
+        csv_export_stream(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * slots
+
+
 def test_differing_rows_count_repeats_in_one_shuffle_of_each_row(spark):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "n int, t string")
     right = spark.createDataFrame([(3, "c"), (1, "a"), (2, None), (4, None)], "n int, t string")
