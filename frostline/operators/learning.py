@@ -125,6 +125,9 @@ FEATURES = [
     "position_known",
 ]
 
+#: About 100 MB of rows as the trees are trained on them.
+TRAINING_ROWS_PER_TASK = 250_000
+
 
 def anomaly_features(readings: DataFrame, spoilage_reference: DataFrame) -> DataFrame:
     """Model features of every reading with a temperature; the row's own flag is not used.
@@ -180,18 +183,26 @@ def anomaly_features(readings: DataFrame, spoilage_reference: DataFrame) -> Data
     )
 
 
+def _training_rows(features: DataFrame, rows_per_task: int = TRAINING_ROWS_PER_TASK) -> DataFrame:
+    """The labelled rows, in enough partitions for `rows_per_task`.
+
+    Training keeps each partition in memory and reads it whole in every pass, and those of a large
+    table grow with its files.
+    """
+    labelled = features.where(F.col("anomaly").isNotNull()).select(*FEATURES, F.col("anomaly").cast("double").alias("label"))
+    tasks = -(-labelled.count() // rows_per_task)
+    return labelled.repartition(tasks) if tasks > labelled.rdd.getNumPartitions() else labelled
+
+
 def fit_anomaly_model(features: DataFrame, seed: int = 11) -> PipelineModel:
     """Gradient-boosted trees on the labelled rows (flag and temperature known)."""
-    labelled = features.where(F.col("anomaly").isNotNull()).withColumn(
-        "label", F.col("anomaly").cast("double")
-    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
             GBTClassifier(maxIter=20, maxDepth=5, seed=seed, labelCol="label"),
         ]
     )
-    return pipeline.fit(labelled)
+    return pipeline.fit(_training_rows(features))
 
 
 def score_anomalies(model: PipelineModel, features: DataFrame) -> DataFrame:

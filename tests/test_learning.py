@@ -43,6 +43,16 @@ def test_lane_clustering_laws(spark, sf001):
         assert d[r.cluster] <= min(d.values()) + 1e-9
 
 
+def test_training_rows_per_task_do_not_grow_with_the_files(spark, sf001):
+    raw = read_table(spark, sf001, "raw_readings").coalesce(1)
+    features = learning.anomaly_features(raw, read_table(spark, sf001, "spoilage_reference"))
+    labelled = features.where("anomaly is not null").count()
+    spread = learning._training_rows(features, rows_per_task=labelled // 5)
+    sizes = spread.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == labelled
+    assert max(sizes) <= labelled // 5 + 1
+
+
 def test_anomaly_model_quality(spark, sf001):
     raw = read_table(spark, sf001, "raw_readings")
     rules = read_table(spark, sf001, "spoilage_reference")
