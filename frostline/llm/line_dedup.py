@@ -1,4 +1,4 @@
-"""Fuzzy removal of lines that other documents repeat (DataFrame operations only).
+"""Fuzzy removal of lines that other documents repeat.
 
 Equal lines share a key, whatever their length. Lines also get MinHash signatures over character
 shingles. Lines that agree on a band of their signature
@@ -8,64 +8,34 @@ union-find, and each component keeps the line that comes first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.components import connected_components
+from frostline.llm.line_shingles import OUTLINE_WORDS, outlines, signatures, similar_pairs
 from frostline.operators.joins import bounded_broadcast
 from frostline.session import cut_lineage
 
 #: Lines without a letter or digit (brackets, rules, list marks) are structure and always stay.
 HAS_WORDS = r"[\p{L}\p{N}]"
 SIMILARITY = 0.8
-#: Eight bands of two coordinates: lines of similarity 0.8, whose signatures agree on about 0.72 of
-#: all coordinates, share a band in 997 of 1,000 cases.
-BANDS, ROWS = 8, 2
 #: Lines of a band that all its others are compared with first.
 COMMON_LINES = 16
-#: 64-bit words of a line's outline, a power of two.
-OUTLINE_WORDS = 8
-#: Lines from LONG on are signed by the runs of characters between their spaces. Those under SHORT, and those
-#: with few different runs for their length (in scripts that run words together, say), are signed by
-#: every five characters, as the exact comparison takes them. Similar lines differ by a fifth in
-#: length at most, so they always have one kind of signature in common.
-SHORT, LONG = 40, 32
-CHARS_PER_RUN = 16
 #: Keys of lines are broadcast up to this number (16 bytes each), and joined by shuffle beyond it.
 BROADCAST_KEYS = 2_000_000
-COMMON_CHARS = 7
-_EXACT_SHINGLES = r"(?=(.{5}))"
-
-
-def _shingles(line: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(_EXACT_SHINGLES), F.lit(1))
 
 
 def _posted(lines: DataFrame) -> DataFrame:
-    """(line_key, holders, band) of the lines that share a band of their signature with another line.
-
-    A shingle's hash XORed with a constant gives it another rank, so each constant gives one coordinate of
-    the signature. The minima are plain aggregates over one row per shingle, which Spark compiles.
-    """
-    runs, length = F.split("line", " "), F.length("line")
-    few = F.size(F.array_distinct(runs)) * CHARS_PER_RUN < length
-    # Short runs are mostly common words, which unlike lines share; they count together with the next run.
-    coarse = lines.where(length >= LONG).select("line_key", runs.alias("runs")).select("*", F.posexplode("runs")).select(
-        "line_key", F.lit(0).alias("kind"), "pos",
-        F.when(F.length("col") >= COMMON_CHARS, F.col("col")).otherwise(F.concat_ws(" ", "col", F.get("runs", F.col("pos") + 1))).alias("col"),
-    )
-    fine = lines.where((length < SHORT) | few).select("line_key", F.lit(1).alias("kind"), F.posexplode(_shingles("line")))
-    salts = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(BANDS * ROWS)]
-    signed = (
-        coarse.unionByName(fine).select("line_key", "kind", "pos", F.xxhash64("col").alias("hash"))
-        .groupBy("line_key", "kind")
-        .agg(F.sum(F.when(F.col("pos") == 0, 1).otherwise(0)).alias("holders"), *(F.expr(f"min(hash ^ {salt}L)").alias(f"c{k}") for k, salt in enumerate(salts)))
-    )
-    bands = [F.xxhash64(F.lit(b), "kind", *(f"c{k}" for k in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS)]
-    posted = signed.select("line_key", "holders", F.explode(F.array(*bands)).alias("band"))
+    """(line_key, holders, band, n) of the lines that share a band of their signature with another line."""
+    signed = lines.select("line_key", "line").mapInArrow(signatures, "line_key long, holders long, band long")
     # Most lines are like no other; they go here, before anything is stored.
-    shared = posted.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
-    return cut_lineage(shared)
+    band = Window.partitionBy("band")
+    shared = (
+        signed.repartition("band")
+        .select("*", F.min("line_key").over(band).alias("low"), F.max("line_key").over(band).alias("high")).where("low < high")
+        .groupBy("band", "line_key").agg(F.sum("holders").alias("holders"))
+    )
+    return cut_lineage(shared.select("line_key", "holders", "band", F.count("*").over(band).alias("n")))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -81,25 +51,9 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs of line keys whose shingle sets are similar."""
-    side = {end: texts.select(*(F.col(c).alias(f"{c}_{end}") for c in ("line_key", "line", "size"))) for end in "ab"}
-    both = F.size(F.array_intersect(*(_shingles(f"line_{end}") for end in "ab")))
-    return (
-        pairs.join(side["a"], F.col("a") == F.col("line_key_a"))
-        .join(side["b"], F.col("b") == F.col("line_key_b"))
-        .where(both >= SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6)
-        .select("a", "b")
-    )
-
-
-def _outlines(lines: DataFrame) -> DataFrame:
-    """(line_key, size, bits0, ...): number of different shingles, and the parities of how many of them fall
-    on each of 64 * OUTLINE_WORDS bits."""
-    hashed = lines.select("line_key", F.explode(F.array_distinct(_shingles("line"))).alias("s")).select("line_key", F.xxhash64("s").alias("s"))
-    bits = [
-        F.bit_xor(F.expr(f"if((shiftright(s, 6) & {OUTLINE_WORDS - 1}) = {w}, shiftleft(1L, CAST(s & 63 AS INT)), 0L)")).alias(f"bits{w}")
-        for w in range(OUTLINE_WORDS)
-    ]
-    return hashed.groupBy("line_key").agg(F.count("*").cast("int").alias("size"), *bits)
+    side = {end: texts.select(F.col("line_key").alias(end), F.col("line").alias(f"line_{end}")) for end in "ab"}
+    both = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "line_a", "line_b")
+    return both.mapInArrow(similar_pairs(SIMILARITY), "a long, b long")
 
 
 def _meet(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
@@ -121,11 +75,12 @@ def _components(lines: DataFrame) -> DataFrame:
     """(line_key, component) of the lines that are similar to another one."""
     posted = _posted(lines)
     # Texts take an eighth of the room of their shingles, which few lines need more than once.
-    shared = cut_lineage(
+    shared = (
         lines.join(bounded_broadcast(posted.select("line_key").distinct(), BROADCAST_KEYS), "line_key", "left_semi")
         .groupBy("line_key").agg(F.first("line").alias("line"))
     )
-    texts = cut_lineage(shared.join(_outlines(shared), "line_key"))
+    bits = ", ".join(f"bits{w} long" for w in range(OUTLINE_WORDS))
+    texts = cut_lineage(shared.mapInArrow(outlines, f"line_key long, line string, size int, {bits}"))
     met = posted.join(texts.drop("line"), "line_key")
 
     # First each line meets the most common lines of its bands, whose variants the others mostly are;

@@ -6,7 +6,7 @@ Words and shingles are known by 64-bit hashes, so equal hashes stand for equal w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -42,6 +42,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(_BASE_INVERSE)
 
 
+def span_hasher(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (starts, ends) that gives the hashes of these spans of `data`."""
+    powers, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * powers[: len(data)], dtype=np.uint64)))
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+    return hashes
+
+
 class Words:
     """The words of some texts: byte spans in `data`, hashes, and the first word of each text."""
 
@@ -53,12 +64,7 @@ class Words:
         edges = np.flatnonzero(space[1:] != space[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
         self.first = np.concatenate(([0], np.searchsorted(self.starts, self.text_ends)))
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        powers, inverse = _powers(size)
-        terms = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data] * powers[: len(self.data)]
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        lengths = (self.ends - self.starts).astype(np.uint64)
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts] + lengths)
+        self.hashes = span_hasher(self.data, _FOLDED_VALUES if fold_case else _BYTE_VALUES)(self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:

@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from frostline.llm import line_dedup
+from frostline.llm import line_dedup, line_shingles
 from frostline.llm.decontamination import benchmark_overlaps, without_leaks
 from frostline.llm.near_duplicates import near_duplicates
 from frostline.llm.quality_neighbours import score_quality, train_neighbour_vote
@@ -212,6 +213,29 @@ def test_similar_lines_without_spaces_meet(spark, letters):
     assert [removed[i] for i in range(40)] == [0] * 20 + [1] * 20
 
 
+def test_line_sizes_outlines_and_pairs_match_shingle_sets():
+    draw = random.Random(14)
+    lines = [_text(draw, draw.randint(1, 60)).replace("a", draw.choice(["a", "é", "今", "\r"])) for _ in range(300)] + ["abcd", "x" * 5000]
+    other = [_edited(draw, line, draw.choice([0.0, 0.02, 0.1])) for line in lines]
+    sets = [[{x[i : i + 5] for i in range(len(x) - 4)} for x in side] for side in (lines, other)]
+    keys, columns = pa.array(range(len(lines))), [pa.array(lines), pa.array(other)]
+    batches = [pa.RecordBatch.from_arrays([keys, column], ["line_key", "line"]) for column in columns]
+    a, b = (pa.Table.from_batches(line_shingles.outlines(iter([batch]))).to_pylist() for batch in batches)
+    assert [r["size"] for r in a] == [len(s) for s in sets[0]]
+    for x, y, left, right in zip(a, b, *sets):
+        differ = sum(((x[f"bits{w}"] ^ y[f"bits{w}"]) & (2**64 - 1)).bit_count() for w in range(line_shingles.OUTLINE_WORDS))
+        assert differ <= len(left ^ right)
+    pairs = pa.RecordBatch.from_arrays([keys, keys, *columns], ["a", "b", "line_a", "line_b"])
+    found = pa.Table.from_batches(line_shingles.similar_pairs(0.8)(iter([pairs])))["a"].to_pylist()
+    assert found == [i for i, (left, right) in enumerate(zip(*sets)) if left and 5 * len(left & right) >= 4 * len(left | right)]
+
+
+def test_a_line_is_signed_once_however_often_a_batch_holds_it():
+    batch = pa.RecordBatch.from_arrays([pa.array([7, 7, 7, 8]), pa.array(["the same line of text again and again"] * 3 + ["ab"])], ["line_key", "line"])
+    rows = pa.Table.from_batches(line_shingles.signatures(iter([batch]))).to_pylist()
+    assert {(r["line_key"], r["holders"]) for r in rows} == {(7, 3)} and len(rows) == 2 * line_shingles.BANDS
+
+
 def test_shards_have_equal_bytes_and_full_slots(spark, texts):
     copies = ["the same text again"] * 400
     texts = texts + copies + [_text(random.Random(i), 30) for i in range(600)]
