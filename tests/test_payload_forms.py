@@ -50,6 +50,17 @@ def test_payload_is_exactly_one_object(spark):
     assert {t: status[i] for i, t in enumerate(cases)} == cases
 
 
+def test_numbers_of_every_form_are_read_without_a_search_for_each_key(spark):
+    numbers = ["1", "-0.5", "1e3", "1E-7", "9007199254740993", "0.30000000000000004", "12345678901234567890123", "5e-324", "1e400", '"1.5"']
+    texts = [json.dumps(READING).replace("4.5", number) for number in numbers]
+    rows = [(0, i, None, text.encode()) for i, text in enumerate(texts)]
+    records = spark.createDataFrame(rows, "topic_partition int, topic_offset long, published_at timestamp, value binary")
+    decoded = decode_messages(records)
+    found = {r["topic_offset"]: r["temperature_c"] for r in decoded.collect()}
+    assert [found[i] for i in range(len(numbers))] == [float(number.strip('"')) for number in numbers]
+    assert "$[0]." not in decoded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_watermark_ignores_clocks_that_run_ahead(spark, tmp_path):
     begin = datetime(2026, 3, 2)
     schema = "topic_partition int, topic_offset bigint, published_at timestamp, value binary"
